@@ -60,10 +60,10 @@ ALERT_SUBJECT = "⚠️ Action Required: {ref}"
 ALERT_HTML = "<h3>Manager Review Needed</h3><p>Ticket <strong>{ref}</strong> requires your approval.</p>"
 
 
-def template(text: str, **values: Column) -> Column:
+def template(pattern: str, **values: Column) -> Column:
     """Fill ``{name}`` slots of a text template with column values."""
     parts: list[Column] = []
-    rest = text
+    rest = pattern
     while rest:
         start = rest.find("{")
         if start < 0:

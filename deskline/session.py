@@ -33,7 +33,8 @@ def build_session(master: str = "local[*]", app_name: str = "deskline",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions),
+    local = {"spark.driver.memory": "8g"} if master.startswith("local") else {}
+    for key, value in {**RECOMMENDED_CONF, **local, "spark.sql.shuffle.partitions": str(shuffle_partitions),
                        **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
