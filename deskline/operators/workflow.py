@@ -7,8 +7,9 @@ fold: each ticket's new status, resolution and update time are the values of
 its highest-``seq`` accepted command, found with ``max_by`` in one
 aggregation per ticket (partial aggregation keeps a very busy ticket cheap).
 
-Every function returns DataFrames and writes nothing; ``plans.workflow`` writes
-the snapshots.
+Functions return DataFrames; ``plans.workflow`` writes the snapshots.  A job's
+verdict table (one row per request) is checkpointed once, since the new rows,
+history rows, outbox and rejects are all derived from it.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from deskline.functions.domain import (
 )
 from deskline.functions.text import over_limit
 from deskline.operators import numbering
+from deskline.session import ensure_checkpoint_dir
 from deskline.schemas import AGENT_INPUT_COLUMNS, TEXT_LIMITS, TICKET_INPUT_COLUMNS, columns_of
 from deskline.sources.requests import TICKET_COMMAND_KINDS, field, readable, truthy
 
@@ -41,6 +43,12 @@ ERR_DUPLICATE_REF = 'duplicate key value violates unique constraint on "{column}
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Checkpoint a job's verdict table so that every output derived from it reads it once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _first_error(*pairs: tuple[Column, str]) -> Column:
     expr = None
     for cond, message in pairs:
@@ -204,7 +212,7 @@ class CommandReplay:
 def replay_commands(tickets: DataFrame, timeline: DataFrame, requests: DataFrame,
                     recipient: str | None = None, sender: str | None = None) -> CommandReplay:
     """Apply logged assessment, status, resolution and note commands to stored tickets."""
-    commands = ticket_commands(requests, tickets)
+    commands = _cut(ticket_commands(requests, tickets))
     changes = ticket_changes(commands)
     accepted = commands.where(F.col("accepted"))
     return CommandReplay(
@@ -263,10 +271,11 @@ def create_tickets(tickets: DataFrame, timeline: DataFrame, requests: DataFrame)
     refs = mark_stored_duplicates(propose_ticket_refs(valid, tickets), tickets, "ticket_ref")
     dup_error = ERR_DUPLICATE_REF.format(column="ticket_ref")
     accepted = numbering.assign_ids(refs.where(~F.col("duplicate")), numbering.max_id(tickets))
-    verdict = (cands.join(refs.select("seq", "duplicate"), "seq", "left")
-               .join(accepted.select("seq", "id", "ticket_ref"), "seq", "left"))
-    error = F.coalesce(F.col("error"), F.when(F.col("duplicate"), F.lit(dup_error)))
-    results = verdict.select("seq", error.isNull().alias("accepted"), "ticket_ref", "id", error.alias("error"))
+    verdict = _cut(cands.join(refs.select("seq", "duplicate"), "seq", "left")
+                   .join(accepted.select("seq", "id", "ticket_ref"), "seq", "left")
+                   .withColumn("error", F.coalesce(F.col("error"), F.when(F.col("duplicate"), F.lit(dup_error)))))
+    accepted = verdict.where(F.col("error").isNull())
+    results = verdict.select("seq", F.col("error").isNull().alias("accepted"), "ticket_ref", "id", "error")
     new_rows = accepted.select(
         "id", "ticket_ref", *TICKET_INPUT_COLUMNS, F.lit("Open").alias("status"),
         F.lit(None).cast("string").alias("resolution"), F.col("ts").alias("created_at"),
@@ -303,9 +312,10 @@ def create_agents(agents: DataFrame, requests: DataFrame, id_base: DataFrame | N
                          *_length_errors("agents", AGENT_INPUT_COLUMNS))
     cands = reqs.select("seq", "ts", *[field(c).alias(c) for c in AGENT_INPUT_COLUMNS], error.alias("error"))
     base = id_base if id_base is not None else numbering.max_id(agents)
-    accepted = numbering.assign_ids(cands.where(F.col("error").isNull()), base)
-    results = (cands.join(accepted.select("seq", "id"), "seq", "left")
-               .select("seq", F.col("error").isNull().alias("accepted"), "id", "error"))
+    ided = numbering.assign_ids(cands.where(F.col("error").isNull()), base)
+    verdict = _cut(cands.join(ided.select("seq", "id"), "seq", "left"))
+    accepted = verdict.where(F.col("error").isNull())
+    results = verdict.select("seq", F.col("error").isNull().alias("accepted"), "id", "error")
     new_rows = accepted.select("id", *AGENT_INPUT_COLUMNS, F.col("ts").alias("created_at"))
     return AgentCreation(results=results, new_rows=new_rows,
                          agents=agents.select(*columns_of("agents")).unionByName(new_rows),
@@ -379,9 +389,11 @@ def create_credits(credits: DataFrame, requests: DataFrame) -> CreditCreation:
     numbered = mark_stored_duplicates(numbered, credits, "cc_ref")
     accepted = numbering.assign_ids(numbered.where(~F.col("duplicate")), numbering.max_id(credits))
     dup_error = ERR_DUPLICATE_REF.format(column="cc_ref")
-    verdict = (cands.join(numbered.select("seq", "duplicate"), "seq", "left")
-               .join(accepted.select("seq", "id", "cc_ref"), "seq", "left"))
-    err = F.coalesce(F.col("error"), F.when(F.col("duplicate"), F.lit(dup_error)))
+    verdict = _cut(cands.join(numbered.select("seq", "duplicate"), "seq", "left")
+                   .join(accepted.select("seq", "id", "cc_ref"), "seq", "left")
+                   .withColumn("error", F.coalesce(F.col("error"), F.when(F.col("duplicate"), F.lit(dup_error)))))
+    accepted = verdict.where(F.col("error").isNull())
+    err = F.col("error")
     ok = err.isNull()
     results = verdict.select("seq", ok.alias("accepted"), "id", "cc_ref",
                              F.when(ok, F.col("credits_issued")).alias("credits_issued"),

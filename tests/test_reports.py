@@ -52,3 +52,24 @@ CASES = [
 def test_report_matches_sql(spark, data_root, table_set, report, sql):
     location = os.path.join(data_root, table_set)
     assert_same(report(spark, location), location, sql, unordered_lists=report is dashboard.dashboard_snapshot)
+
+
+MORE_CASES = [
+    ("ref_year_counts", "REFERENCES_PER_YEAR_SQL"),
+    ("reference_audit", "REFERENCE_AUDIT_SQL"),
+]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql_name", MORE_CASES)
+def test_reference_reports_match_sql(spark, data_root, table_set, name, sql_name):
+    from deskline.plans import requests
+    location = os.path.join(data_root, table_set)
+    assert_same(getattr(requests, name)(spark, location), location, getattr(requests, sql_name))
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_foreign_key_check_matches_sql(spark, data_root, table_set):
+    from deskline.plans import workflow
+    location = os.path.join(data_root, table_set)
+    assert_same(workflow.check_foreign_keys(spark, location), location, workflow.TICKET_REFERENCE_CHECK_SQL)
