@@ -86,3 +86,31 @@ def session_time_zone(spark: SparkSession | None = None) -> str:
     if spark is None:
         return "UTC"
     return spark.conf.get("spark.sql.session.timeZone", "UTC")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the deskline package importable by Python workers (pandas functions, data sources).
+
+    The package is zipped once per application into the shared work folder and
+    added with ``addPyFile``, which copies it to every executor, including
+    executors that join later.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = os.path.join(work_root(spark), "deskline-code")
+    os.makedirs(target_dir, exist_ok=True)
+    archive = os.path.join(target_dir, f"deskline-{uuid.uuid4().hex[:12]}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

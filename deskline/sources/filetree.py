@@ -6,6 +6,7 @@ the driver lists only the root's immediate entries, and each top-level
 subtree becomes one input partition that an executor walks and reads.
 Paths are relative to the root and ``/``-separated.
 
+    ship_package(spark)
     spark.dataSource.register(FileTreeDataSource)
     files = spark.read.format("filetree").load("/shared/project")
 """
@@ -18,6 +19,7 @@ import os
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from deskline.schemas import SOURCE_FILES_DDL
+from deskline.session import ship_package
 
 
 class SubtreePartition(InputPartition):
@@ -80,5 +82,6 @@ class FileTreeDataSource(DataSource):
 
 def read_tree(spark, root: str):
     """All files below ``root`` as (path, modification_time, length, content)."""
+    ship_package(spark)
     spark.dataSource.register(FileTreeDataSource)
     return spark.read.format("filetree").load(root)
