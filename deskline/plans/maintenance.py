@@ -10,6 +10,7 @@ from deskline.operators import quality
 from deskline.operators import workflow as ops
 from deskline.schemas import schema_of
 from deskline.session import new_run_dir
+from deskline.sources.operational import parquet_reader, snapshot_tables
 from deskline.sources.snapshots import ensure_table, write_table, write_tables
 from deskline.sources.tables import typed_table_load as _typed_table_load
 
@@ -45,3 +46,13 @@ def merge_accounts(spark: SparkSession, users: DataFrame, candidates: DataFrame)
     merged = quality.insert_if_absent(users, candidates, "email")
     written = write_table(merged, os.path.join(new_run_dir(spark, "user-merge"), "users"))
     return written.select("id", "name", "email", "role")
+
+
+def operational_db_snapshot_load(spark: SparkSession, location: str) -> DataFrame:
+    """Copy the desk's six tables into id-range-partitioned snapshots and report each copy.
+
+    ``location`` holds the tables to copy.  For the live database use
+    :func:`deskline.sources.operational.jdbc_reader` with
+    :func:`deskline.sources.operational.snapshot_tables`.
+    """
+    return snapshot_tables(spark, parquet_reader(spark, location), new_run_dir(spark, "snapshot-load"))
