@@ -11,7 +11,7 @@ from deskline.functions.calendar import utc_year2
 from deskline.operators import numbering, quality, workflow
 from deskline.session import ensure_checkpoint_dir, new_run_dir
 from deskline.sources.requests import KNOWN_KEYS, parse_requests, quarantine, readable, truthy, typed_requests
-from deskline.sources.snapshots import write_table
+from deskline.sources.snapshots import write_table, write_tables
 from deskline.sources.tables import read_table
 
 INGEST_COLUMNS = ("seq", "ts", "kind", "target_id", "body_ok", "fields")
@@ -36,11 +36,9 @@ def ingest_request_log(spark: SparkSession, location: str, out_dir: str) -> dict
     """
     parsed = write_table(parse_requests(read_table(spark, location, "api_requests")),
                          os.path.join(out_dir, "requests"))
-    out = {"requests": parsed,
-           "quarantine": write_table(quarantine(parsed), os.path.join(out_dir, "quarantine"))}
-    for kind in KNOWN_KEYS:
-        out[f"requests_{kind}"] = write_table(typed_requests(parsed, kind), os.path.join(out_dir, f"requests_{kind}"))
-    return out
+    derived = {"quarantine": quarantine(parsed)}
+    derived.update({f"requests_{kind}": typed_requests(parsed, kind) for kind in KNOWN_KEYS})
+    return {"requests": parsed, **write_tables(out_dir, derived)}
 
 
 def request_log_ingest(spark: SparkSession, location: str) -> DataFrame:

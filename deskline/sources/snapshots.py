@@ -9,6 +9,7 @@ executor only recomputes from the written files.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_tables(run_dir: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write several outputs below one run folder, each as ``<run_dir>/<name>``."""
-    return {name: write_table(df, os.path.join(run_dir, name)) for name, df in tables.items()}
+    """Write several independent outputs below one run folder, each as ``<run_dir>/<name>``.
+
+    The writes are submitted from parallel driver threads, so Spark runs their
+    jobs concurrently instead of leaving the cluster idle between small jobs.
+    """
+    if len(tables) <= 1:
+        return {name: write_table(df, os.path.join(run_dir, name)) for name, df in tables.items()}
+    with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
+        futures = {name: pool.submit(write_table, df, os.path.join(run_dir, name)) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def ensure_table(spark: SparkSession, path: str, schema) -> bool:
