@@ -14,6 +14,7 @@ history rows, outbox and rejects are all derived from it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -255,6 +256,38 @@ def mark_stored_duplicates(rows: DataFrame, stored: DataFrame, key: str) -> Data
     return out.withColumn("duplicate", F.coalesce(dup, F.lit(False))).drop("_stored", "_first_seq")
 
 
+def _stored_duplicate(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Flag rows whose key is already stored (stored keys are unique, so one left join suffices)."""
+    known = (stored.select(F.col(key).alias("_known"), F.lit(True).alias("_stored"))
+             .where(F.col("_known").isNotNull()).dropDuplicates(["_known"]))
+    return (rows.join(known, rows[key] == known["_known"], "left").drop("_known")
+            .withColumn("_stored", F.coalesce(F.col("_stored"), F.lit(False))))
+
+
+def _number_and_id(cands: DataFrame, stored_counts: DataFrame, stored: DataFrame, id_base: DataFrame,
+                   ref: Callable[[], Column], key: str, dup_error: str) -> DataFrame:
+    """Number valid rows per year, reject stored references, and give accepted rows ids.
+
+    One linear chain: a rank inside (valid, year), the stored count of the
+    year from a table of at most 100 rows, one lookup of stored references,
+    and a rank inside (accepted) for the ids.
+    """
+    valid = F.col("error").isNull()
+    ranked = numbering.rank_within(cands.withColumn("_valid", valid), ["_valid", "yy"], "seq", "_rank")
+    numbered = (ranked.join(F.broadcast(stored_counts), "yy", "left")
+                .withColumn("number", F.when(F.col("_valid"),
+                                             F.coalesce(F.col("ref_count"), F.lit(0)) + F.col("_rank")))
+                .drop("ref_count", "_rank"))
+    numbered = numbered.withColumn(key, F.when(F.col("_valid"), ref()))
+    checked = _stored_duplicate(numbered, stored, key).withColumn(
+        "error", F.coalesce(F.col("error"), F.when(F.col("_stored"), F.lit(dup_error))))
+    ok = checked.withColumn("_ok", F.col("error").isNull())
+    ided = numbering.rank_within(ok, ["_ok"], "seq", "_id_rank").crossJoin(F.broadcast(id_base))
+    return (ided.withColumn("id", F.when(F.col("_ok"), (F.col("_base") + F.col("_id_rank")).cast("bigint")))
+            .withColumn(key, F.when(F.col("_ok"), F.col(key)))
+            .drop("_valid", "_stored", "_ok", "_id_rank", "_base", "number"))
+
+
 @dataclass
 class TicketCreation:
     results: DataFrame   # seq, accepted, ticket_ref, id, error
@@ -267,13 +300,11 @@ class TicketCreation:
 def create_tickets(tickets: DataFrame, timeline: DataFrame, requests: DataFrame) -> TicketCreation:
     """Validate, classify, number, id and store new tickets as Open, with their first history row."""
     cands = ticket_create_candidates(requests)
-    valid = cands.where(F.col("error").isNull())
-    refs = mark_stored_duplicates(propose_ticket_refs(valid, tickets), tickets, "ticket_ref")
-    dup_error = ERR_DUPLICATE_REF.format(column="ticket_ref")
-    accepted = numbering.assign_ids(refs.where(~F.col("duplicate")), numbering.max_id(tickets))
-    verdict = _cut(cands.join(refs.select("seq", "duplicate"), "seq", "left")
-                   .join(accepted.select("seq", "id", "ticket_ref"), "seq", "left")
-                   .withColumn("error", F.coalesce(F.col("error"), F.when(F.col("duplicate"), F.lit(dup_error)))))
+    stored = numbering.stored_ticket_refs_per_year(tickets, cands.where(F.col("error").isNull()))
+    verdict = _cut(_number_and_id(
+        cands, stored, tickets, numbering.max_id(tickets),
+        lambda: numbering.ticket_ref(F.col("prefix"), F.col("yy"), F.col("number")),
+        "ticket_ref", ERR_DUPLICATE_REF.format(column="ticket_ref")))
     accepted = verdict.where(F.col("error").isNull())
     results = verdict.select("seq", F.col("error").isNull().alias("accepted"), "ticket_ref", "id", "error")
     new_rows = accepted.select(
@@ -312,8 +343,10 @@ def create_agents(agents: DataFrame, requests: DataFrame, id_base: DataFrame | N
                          *_length_errors("agents", AGENT_INPUT_COLUMNS))
     cands = reqs.select("seq", "ts", *[field(c).alias(c) for c in AGENT_INPUT_COLUMNS], error.alias("error"))
     base = id_base if id_base is not None else numbering.max_id(agents)
-    ided = numbering.assign_ids(cands.where(F.col("error").isNull()), base)
-    verdict = _cut(cands.join(ided.select("seq", "id"), "seq", "left"))
+    ok = cands.withColumn("_ok", F.col("error").isNull())
+    ided = numbering.rank_within(ok, ["_ok"], "seq", "_rank").crossJoin(F.broadcast(base))
+    verdict = _cut(ided.withColumn("id", F.when(F.col("_ok"), (F.col("_base") + F.col("_rank")).cast("bigint")))
+                   .drop("_ok", "_rank", "_base"))
     accepted = verdict.where(F.col("error").isNull())
     results = verdict.select("seq", F.col("error").isNull().alias("accepted"), "id", "error")
     new_rows = accepted.select("id", *AGENT_INPUT_COLUMNS, F.col("ts").alias("created_at"))
@@ -382,22 +415,16 @@ def create_credits(credits: DataFrame, requests: DataFrame) -> CreditCreation:
                         field("serial_number").alias("serial_number"), field("region").alias("region"),
                         amount.alias("credits_issued"), status.alias("status"), error.alias("error"),
                         utc_year2(F.col("ts")).alias("yy"))
-    valid = cands.where(F.col("error").isNull())
-    stored = numbering.stored_credit_refs_per_year(credits, valid)
-    numbered = numbering.number_per_year(valid, stored).withColumn(
-        "cc_ref", numbering.credit_ref(F.col("yy"), F.col("number")))
-    numbered = mark_stored_duplicates(numbered, credits, "cc_ref")
-    accepted = numbering.assign_ids(numbered.where(~F.col("duplicate")), numbering.max_id(credits))
-    dup_error = ERR_DUPLICATE_REF.format(column="cc_ref")
-    verdict = _cut(cands.join(numbered.select("seq", "duplicate"), "seq", "left")
-                   .join(accepted.select("seq", "id", "cc_ref"), "seq", "left")
-                   .withColumn("error", F.coalesce(F.col("error"), F.when(F.col("duplicate"), F.lit(dup_error)))))
-    accepted = verdict.where(F.col("error").isNull())
-    err = F.col("error")
-    ok = err.isNull()
+    stored = numbering.stored_credit_refs_per_year(credits, cands.where(F.col("error").isNull()))
+    verdict = _cut(_number_and_id(
+        cands, stored, credits, numbering.max_id(credits),
+        lambda: numbering.credit_ref(F.col("yy"), F.col("number")),
+        "cc_ref", ERR_DUPLICATE_REF.format(column="cc_ref")))
+    ok = F.col("error").isNull()
+    accepted = verdict.where(ok)
     results = verdict.select("seq", ok.alias("accepted"), "id", "cc_ref",
                              F.when(ok, F.col("credits_issued")).alias("credits_issued"),
-                             F.when(ok, F.col("status")).alias("status"), err.alias("error"))
+                             F.when(ok, F.col("status")).alias("status"), "error")
     new_rows = accepted.select("id", "cc_ref", "product", "serial_number", "region", "credits_issued", "status",
                                F.col("ts").alias("created_at"))
     return CreditCreation(results=results, new_rows=new_rows,
