@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskline.session import ensure_checkpoint_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -30,9 +32,14 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     numbering is repeatable when a task is retried.
     """
     n = _partitions(df, partitions)
+    ensure_checkpoint_dir(df.sparkSession)
+    # The numbered ranges are checkpointed so that the offsets below are
+    # counted on exactly the rows that were numbered: recomputing the range
+    # exchange could sample different range bounds.
     ranged = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     ranged = (ranged.withColumn("_part", F.shiftright("_mid", _ROW_BITS))
               .withColumn("_row", F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
