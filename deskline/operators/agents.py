@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskline.functions.calendar import instant
 from deskline.functions.domain import is_active, is_resolved
 from deskline.operators.ordering import global_position
 
@@ -57,3 +58,22 @@ def agent_name_collisions(agents: DataFrame) -> DataFrame:
     return (agents.groupBy("name")
             .agg(F.count(F.lit(1)).alias("agent_count"), F.array_sort(F.collect_list("id")).alias("agent_ids"))
             .where(F.col("agent_count") >= 2))
+
+
+def agent_sla_breach_rate(agents: DataFrame, tickets: DataFrame, as_of, days: int = 7) -> DataFrame:
+    """Per agent: active tickets assigned to its name, how many breach the SLA, and that share in percent.
+
+    A breach is an active ticket created strictly more than ``days`` before
+    ``as_of``.  The share is 0 for an agent without active tickets.
+    """
+    cutoff = instant(as_of) - F.make_dt_interval(F.lit(days))
+    active = tickets.where(is_active(F.col("status")) & F.col("assigned_agent").isNotNull())
+    counts = active.groupBy("assigned_agent").agg(
+        F.count(F.lit(1)).alias("active_tickets"),
+        F.count(F.when(F.col("created_at") < cutoff, 1)).alias("breached_tickets"))
+    joined = agents.join(counts, agents["name"] == counts["assigned_agent"], "left")
+    active_n = F.coalesce(F.col("active_tickets"), F.lit(0)).cast("bigint")
+    breached_n = F.coalesce(F.col("breached_tickets"), F.lit(0)).cast("bigint")
+    rate = F.when(active_n > 0, F.lit(100.0) * breached_n / active_n).otherwise(F.lit(0.0))
+    return joined.select("id", "name", active_n.alias("active_tickets"), breached_n.alias("breached_tickets"),
+                         rate.alias("breach_rate"))

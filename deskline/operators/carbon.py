@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskline.functions.calendar import utc_month
+from deskline.functions.text import device_key
 from deskline.operators.ordering import global_position
 
 
@@ -27,3 +28,23 @@ def carbon_monthly_by_status(credits: DataFrame) -> DataFrame:
             .groupBy(utc_month(F.col("created_at")).alias("month"), "product", "status")
             .agg(F.count(F.lit(1)).alias("entry_count"),
                  F.sum("credits_issued").cast("decimal(20,2)").alias("total_credits")))
+
+
+def device_reconciliation(tickets: DataFrame, credits: DataFrame) -> DataFrame:
+    """Devices seen in tickets, in the credit ledger, or both, keyed by trimmed upper-cased serial.
+
+    Each side is aggregated to one row per device before the full outer join,
+    so a device with very many tickets or entries costs one row in the join.
+    """
+    t = (tickets.select(device_key(F.col("serial_number")).alias("device")).where(F.col("device").isNotNull())
+         .groupBy("device").agg(F.count(F.lit(1)).alias("ticket_count")))
+    c = (credits.select(device_key(F.col("serial_number")).alias("device"), "credits_issued")
+         .where(F.col("device").isNotNull())
+         .groupBy("device").agg(F.count(F.lit(1)).alias("credit_entries"),
+                                F.sum("credits_issued").cast("decimal(20,2)").alias("total_credits")))
+    j = t.join(c, "device", "full")
+    presence = (F.when(F.col("ticket_count").isNull(), F.lit("credits only"))
+                .when(F.col("credit_entries").isNull(), F.lit("tickets only")).otherwise(F.lit("both")))
+    return j.select("device", F.coalesce("ticket_count", F.lit(0)).cast("bigint").alias("ticket_count"),
+                    F.coalesce("credit_entries", F.lit(0)).cast("bigint").alias("credit_entries"),
+                    "total_credits", presence.alias("presence"))

@@ -85,3 +85,23 @@ def daily_open_backlog(spark: SparkSession, history: DataFrame, first_day: date,
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return (calendar.join(deltas, "day", "left")
             .select("day", F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("bigint").alias("open_backlog")))
+
+
+def first_response_hours(tickets: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Per product: tickets answered after logging and the mean hours to the first later history row.
+
+    A ticket's logging time is its earliest 'Ticket successfully logged' row;
+    its first response is the earliest later history row of the same ticket.
+    Both are per-ticket minimums, aggregated map-side, so a ticket with a huge
+    history costs no more than its partial minimums.
+    """
+    h = timeline.where(F.col("ticket_id").isNotNull() & F.col("created_at").isNotNull())
+    logged = (h.where(F.col("event_text") == F.lit(EVENT_CREATED))
+              .groupBy("ticket_id").agg(F.min("created_at").alias("_logged")))
+    later = (h.join(logged, "ticket_id").where(F.col("created_at") > F.col("_logged"))
+             .groupBy("ticket_id").agg(F.min("created_at").alias("_first"), F.min("_logged").alias("_logged")))
+    hours = (F.unix_micros("_first") - F.unix_micros("_logged")) / F.lit(3_600_000_000.0)
+    per_ticket = later.select(F.col("ticket_id").alias("id"), hours.alias("_hours"))
+    return (tickets.select("id", "product").join(per_ticket, "id")
+            .groupBy("product").agg(F.count(F.lit(1)).alias("answered_tickets"),
+                                    F.avg("_hours").alias("avg_first_response_hours")))

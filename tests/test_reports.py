@@ -73,3 +73,13 @@ def test_foreign_key_check_matches_sql(spark, data_root, table_set):
     from deskline.plans import workflow
     location = os.path.join(data_root, table_set)
     assert_same(workflow.check_foreign_keys(spark, location), location, workflow.TICKET_REFERENCE_CHECK_SQL)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql_name", [("agent_sla_breach_rate", "AGENT_SLA_BREACH_RATE_SQL"),
+                                           ("device_reconciliation", "DEVICE_RECONCILIATION_SQL"),
+                                           ("ticket_first_response_time", "FIRST_RESPONSE_SQL")])
+def test_insight_reports_match_sql(spark, data_root, table_set, name, sql_name):
+    from deskline.plans import insights
+    location = os.path.join(data_root, table_set)
+    assert_same(getattr(insights, name)(spark, location), location, getattr(insights, sql_name))
