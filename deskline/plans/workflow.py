@@ -10,6 +10,7 @@ files.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,42 +194,56 @@ def run_daily_job(spark: SparkSession, location: str, run_dir: str, as_of: str =
     requests = ingest_request_log(spark, location, os.path.join(run_dir, "ingest"))["requests"]
     work = os.path.join(run_dir, "work")
 
-    created = ops.create_tickets(tickets, timeline, requests)
-    step1 = write_tables(os.path.join(work, "create"), {
-        "results": created.results, "new_tickets": created.new_rows, "history": created.history})
+    # The four changes below read only the ingested log and the stored tables,
+    # so their Spark jobs are submitted concurrently from driver threads.
+    def ticket_creations():
+        created = ops.create_tickets(tickets, timeline, requests)
+        return write_tables(os.path.join(work, "create"), {
+            "results": created.results, "new_tickets": created.new_rows, "history": created.history})
+
+    def ticket_commands():
+        commands = ops.ticket_commands(requests, tickets)
+        return write_tables(os.path.join(work, "replay"), {
+            "commands": commands, "changes": ops.ticket_changes(commands),
+            "outbox": ops.manager_alerts(commands, tickets, recipient, sender)})
+
+    def agent_changes():
+        new_agents = ops.create_agents(agents, requests)
+        step = write_tables(os.path.join(work, "agents"), {"results": new_agents.results,
+                                                           "new_agents": new_agents.new_rows})
+        grown = agents.unionByName(step["new_agents"])
+        deletion = ops.delete_agents(grown, requests)
+        deleted = write_tables(os.path.join(work, "agents-deleted"), {"results": deletion.results})
+        return step, grown, deletion, deleted["results"]
+
+    def credit_changes():
+        new_credits = ops.create_credits(credits, requests)
+        step = write_tables(os.path.join(work, "credits"), {"results": new_credits.results,
+                                                            "new_credits": new_credits.new_rows})
+        return step, ops.set_credit_status(credits.unionByName(step["new_credits"]), requests)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        runs = [pool.submit(f) for f in (ticket_creations, ticket_commands, agent_changes, credit_changes)]
+        step1, step2, (step3, agents_1, deletion, deleted), (step4, status_change) = [r.result() for r in runs]
+
+    # History ids continue after the creation rows, so command history comes second.
     timeline_1 = timeline.unionByName(_timeline_out(step1["history"]))
-
-    replay = ops.replay_commands(tickets, timeline_1, requests, recipient, sender)
-    step2 = write_tables(os.path.join(work, "replay"), {
-        "commands": replay.commands, "changes": replay.changes, "history": replay.history,
-        "outbox": replay.alerts})
-
-    new_agents = ops.create_agents(agents, requests)
-    step3 = write_tables(os.path.join(work, "agents"), {"results": new_agents.results,
-                                                        "new_agents": new_agents.new_rows})
-    agents_1 = agents.unionByName(step3["new_agents"])
-    deletion = ops.delete_agents(agents_1, requests)
-
-    new_credits = ops.create_credits(credits, requests)
-    step4 = write_tables(os.path.join(work, "credits"), {"results": new_credits.results,
-                                                         "new_credits": new_credits.new_rows})
-    credits_1 = credits.unionByName(step4["new_credits"])
-    status_change = ops.set_credit_status(credits_1, requests)
-
+    accepted = step2["commands"].where(F.col("accepted"))
+    command_history = ops.history_rows(accepted, timeline_1)
     tickets_1 = tickets.unionByName(step1["new_tickets"])
     rejects = (step1["results"].where(~F.col("accepted")).select("seq", F.lit("ticket_create").alias("job"), "error")
                .unionByName(step2["commands"].where(~F.col("accepted"))
                             .select("seq", F.lit("ticket_command").alias("job"), "error"))
                .unionByName(step3["results"].where(~F.col("accepted"))
                             .select("seq", F.lit("agent_create").alias("job"), "error"))
-               .unionByName(deletion.results.where(~F.col("deleted"))
+               .unionByName(deleted.where(~F.col("deleted"))
                             .select("seq", F.lit("agent_delete").alias("job"), "error"))
                .unionByName(step4["results"].where(~F.col("accepted"))
                             .select("seq", F.lit("credit_create").alias("job"), "error"))
                .unionByName(status_change.rejects.select("seq", F.lit("credit_status").alias("job"), "error")))
     snapshots = write_tables(run_dir, {
         "tickets": ops.apply_ticket_changes(tickets_1, step2["changes"]),
-        "ticket_timeline": timeline_1.unionByName(_timeline_out(step2["history"])),
+        "ticket_timeline": timeline_1.unionByName(_timeline_out(command_history)),
         "agents": deletion.agents,
         "agents_id_high_water": agents_1.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id_high_water")),
         "carbon_credits": status_change.credits,
