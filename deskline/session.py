@@ -91,19 +91,43 @@ def session_time_zone(spark: SparkSession | None = None) -> str:
 _SHIPPED: set[str] = set()
 
 
+def _importable_on_worker(_):
+    return True
+
+
+def _workers_import_package(spark: SparkSession) -> bool:
+    """True when Python workers can already import deskline (installed or shipped with --py-files).
+
+    The probe function is pickled by reference to this module, so a worker
+    without the package fails to unpickle it.
+    """
+    try:
+        return all(spark.sparkContext.parallelize([0], 1).map(_importable_on_worker).collect())
+    except Exception:
+        return False
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make the deskline package importable by Python workers (pandas functions, data sources).
 
-    The package is zipped once per application into the shared work folder and
-    added with ``addPyFile``, which copies it to every executor, including
-    executors that join later.
+    Nothing is done when the workers already import it.  Otherwise the package
+    is zipped once per application into the work folder and added with
+    ``addPyFile``, which copies it to every executor, including executors that
+    join later.  On a cluster whose work folder is not a local path, ship the
+    package with ``--py-files`` or install it on the workers instead.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
+    if _workers_import_package(spark):
+        _SHIPPED.add(sc.applicationId)
+        return
+    root = work_root(spark)
+    if "://" in root:
+        raise RuntimeError("Python workers cannot import deskline: ship it with --py-files or install it")
     import zipfile
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = os.path.join(work_root(spark), "deskline-code")
+    target_dir = os.path.join(root, "deskline-code")
     os.makedirs(target_dir, exist_ok=True)
     archive = os.path.join(target_dir, f"deskline-{uuid.uuid4().hex[:12]}.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
