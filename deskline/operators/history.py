@@ -105,3 +105,40 @@ def first_response_hours(tickets: DataFrame, timeline: DataFrame) -> DataFrame:
     return (tickets.select("id", "product").join(per_ticket, "id")
             .groupBy("product").agg(F.count(F.lit(1)).alias("answered_tickets"),
                                     F.avg("_hours").alias("avg_first_response_hours")))
+
+
+def weekly_backlog_by_region(history: DataFrame, tickets: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Per customer region and week (ending Sunday), the tickets whose latest status at the week's end is active.
+
+    An active interval counts at every Sunday it covers: +1 at the first such
+    Sunday and -1 at the first Sunday after it, summed per (region, week)
+    and run forward over each region's weeks.  History rows of tickets that
+    are gone count under a NULL region, so the regions add up to the daily
+    backlog of each Sunday.
+    """
+    regions = tickets.select(F.col("id").alias("ticket_id"), "customer_region")
+    active = history.where(F.col("status").isin(*ACTIVE_STATUSES)).join(regions, "ticket_id", "left")
+    lo, hi = F.lit(first_day), F.lit(last_day)
+    start = F.greatest(F.to_date(utc_wall(F.col("valid_from"))), lo)
+    end = F.coalesce(F.date_sub(F.to_date(utc_wall(F.col("valid_to"))), 1), hi)
+    first_sunday = F.next_day(F.date_sub(lo, 1), "Sun")
+    last_sunday = F.date_sub(F.next_day(hi, "Sun"), 7)
+
+    def week_of(day):  # the first Sunday on or after ``day``
+        return F.next_day(F.date_sub(day, 1), "Sun")
+
+    spans = (active.select("customer_region", week_of(start).alias("w0"), week_of(F.date_add(end, 1)).alias("w1"))
+             .where((F.col("w0") < F.col("w1")) & (F.col("w0") <= last_sunday)))
+    deltas = (spans.select("customer_region", F.col("w0").alias("week_ending"), F.lit(1).alias("delta"))
+              .unionByName(spans.where(F.col("w1") <= last_sunday)
+                           .select("customer_region", F.col("w1").alias("week_ending"), F.lit(-1).alias("delta")))
+              .groupBy("customer_region", "week_ending").agg(F.sum("delta").alias("delta")))
+    grid = (deltas.select("customer_region").distinct()
+            .select("customer_region", F.explode(F.sequence(first_sunday, last_sunday, F.expr("INTERVAL 7 DAYS")))
+                    .alias("week_ending")))
+    d = deltas.select(F.col("customer_region").alias("_r"), F.col("week_ending").alias("_w"), "delta")
+    joined = grid.join(d, F.col("customer_region").eqNullSafe(F.col("_r")) & (F.col("week_ending") == F.col("_w")),
+                       "left").drop("_r", "_w")
+    running = Window.partitionBy("customer_region").orderBy("week_ending").rowsBetween(Window.unboundedPreceding, 0)
+    return joined.select("customer_region", "week_ending",
+                         F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("bigint").alias("open_backlog"))

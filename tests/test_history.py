@@ -82,3 +82,37 @@ def test_customer_groups_chain_through_keys(spark):
     df = spark.createDataFrame(rows, "id bigint, customer_phone string, serial_number string")
     got = {r["id"]: (r["group_id"], r["group_size"]) for r in customer_groups(df).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1)}
+
+
+@pytest.mark.parametrize("table_set", TABLE_SETS)
+def test_weekly_region_backlog_adds_up_to_daily(spark, data_root, table_set):
+    from deskline.plans import insights
+    location = os.path.join(data_root, table_set)
+    weekly = insights.region_backlog_by_week(spark, location)
+    daily = {r["day"]: r["open_backlog"] for r in history.daily_open_backlog(spark, location).collect()}
+    sums = {}
+    for r in weekly.collect():
+        assert r["week_ending"].weekday() == 6
+        sums[r["week_ending"]] = sums.get(r["week_ending"], 0) + r["open_backlog"]
+    sundays = [d for d in daily if d.weekday() == 6]
+    assert set(sums) == set(sundays)
+    assert all(sums[d] == daily[d] for d in sundays)
+
+
+def test_weekly_region_backlog_per_region_matches_brute_force(spark, data_root):
+    import datetime as dt
+    from deskline.plans import insights
+    location = os.path.join(data_root, "odd")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW ticket_timeline AS SELECT * FROM read_parquet('{location}/ticket_timeline.parquet')")
+    intervals = con.execute(history.STATUS_INTERVALS_SQL).fetchall()
+    region = dict(con.execute(f"SELECT id, customer_region FROM read_parquet('{location}/tickets.parquet')").fetchall())
+    got = {(r["customer_region"], r["week_ending"]): r["open_backlog"]
+           for r in insights.region_backlog_by_week(spark, location).collect()}
+    for (reg, sunday), n in list(got.items())[:200]:
+        end = dt.datetime.combine(sunday + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+        want = sum(1 for ev, tid, status, vf, vt in intervals
+                   if status in ("Open", "In Progress", "Pending") and region.get(tid) == reg
+                   and vf < end and (vt is None or vt >= end))
+        assert n == want, (reg, sunday)
