@@ -4,7 +4,9 @@ Each job reads the stored tables of a location, computes the change with the
 operators in :mod:`deskline.operators.workflow`, writes the new snapshots,
 history rows, outbox and rejects into a fresh run folder (inputs are never
 overwritten) and returns its per-request verdicts, read back from the written
-files.
+files.  The ticket history is append-only: the single-purpose jobs write only
+the appended rows (``ticket_timeline_added``; the new history is the stored
+table plus those rows), and the daily job writes a whole new snapshot.
 """
 
 from __future__ import annotations
@@ -56,9 +58,6 @@ def apply_ticket_commands(spark: SparkSession, location: str, kinds=("assessment
     })
     written["tickets"] = write_table(ops.apply_ticket_changes(tickets, written["changes"]),
                                      os.path.join(run_dir, "tickets"))
-    written["ticket_timeline"] = write_table(
-        timeline.unionByName(_timeline_out(written["ticket_timeline_added"])),
-        os.path.join(run_dir, "ticket_timeline"))
     return written
 
 
@@ -116,7 +115,6 @@ def ticket_create_batch(spark: SparkSession, location: str) -> DataFrame:
                                      "ticket_timeline_added": created.history})
     write_tables(run_dir, {
         "tickets": tickets.unionByName(written["new_tickets"]),
-        "ticket_timeline": timeline.unionByName(_timeline_out(written["ticket_timeline_added"])),
         "rejects": written["results"].where(~F.col("accepted")).select("seq", "error"),
     })
     return written["results"]
