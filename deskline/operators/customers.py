@@ -4,9 +4,12 @@ Tickets sharing a phone number (last nine digits) or a device serial are
 linked; groups are the connected components of those links.  The links are
 never expanded into ticket pairs: tickets and keys form a bipartite graph and
 the smallest ticket id is propagated through it (ticket -> key -> ticket)
-until no label changes.  Each round is two aggregations with map-side partial
-aggregation, so a key shared by a large share of tickets costs no more than
-any other; labels are checkpointed every round to cut the lineage.
+until no label changes.  Each round also lets every ticket take its label's
+own label (pointer jumping), which halves the length of any chain of linked
+tickets, so a long chain needs a logarithmic number of rounds rather than one
+round per link.  The aggregations combine map-side, so a key shared by a large
+share of tickets costs no more than any other; labels are checkpointed every
+round to cut the lineage.
 """
 
 from __future__ import annotations
@@ -33,10 +36,13 @@ def customer_groups(tickets: DataFrame) -> DataFrame:
     while True:
         key_label = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
         reached = links.join(key_label, "key").groupBy("id").agg(F.min("key_label").alias("reached"))
-        new_labels = (labels.join(reached, "id", "left")
-                      .select("id", F.least("label", F.coalesce("reached", "label")).alias("label"),
-                              (F.coalesce(F.col("reached"), F.col("label")) < F.col("label")).alias("_changed"))
-                      .checkpoint())
+        stepped = (labels.join(reached, "id", "left")
+                   .select("id", F.col("label").alias("_old"),
+                           F.least("label", F.coalesce("reached", "label")).alias("label")))
+        parents = stepped.select(F.col("id").alias("_parent"), F.col("label").alias("_parent_label"))
+        jumped = (stepped.join(parents, stepped["label"] == parents["_parent"], "left")
+                  .select("id", F.least("label", F.coalesce("_parent_label", "label")).alias("label"), "_old"))
+        new_labels = jumped.withColumn("_changed", F.col("label") < F.col("_old")).drop("_old").checkpoint()
         changed = new_labels.where("_changed").limit(1).count()
         labels = new_labels.drop("_changed")
         if changed == 0:

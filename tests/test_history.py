@@ -116,3 +116,17 @@ def test_weekly_region_backlog_per_region_matches_brute_force(spark, data_root):
                    if status in ("Open", "In Progress", "Pending") and region.get(tid) == reg
                    and vf < end and (vt is None or vt >= end))
         assert n == want, (reg, sunday)
+
+
+def test_customer_groups_long_chain(spark):
+    # Made-up tickets forming one long chain: each shares a phone with the next or a serial with the previous.
+    from deskline.operators.customers import customer_groups
+    n = 300
+    rows = []
+    for i in range(1, n + 1):
+        phone = f"07{(i + 1) // 2:08d}"
+        serial = f"GZGY-{i // 2:06d}"
+        rows.append((i, phone, serial))
+    df = spark.createDataFrame(rows, "id bigint, customer_phone string, serial_number string")
+    got = {r["id"]: (r["group_id"], r["group_size"]) for r in customer_groups(df).collect()}
+    assert got == {i: (1, n) for i in range(1, n + 1)}
