@@ -155,3 +155,35 @@ SELECT kind, yy, count(*)::BIGINT AS ref_count,
   CASE WHEN yy IS NOT NULL THEN (max(n) - count(DISTINCT n) FILTER (WHERE n >= 1))::BIGINT END AS unused_numbers
 FROM n GROUP BY kind, yy
 """
+
+
+TICKET_PREFIX_SQL = """
+WITH r AS (SELECT DISTINCT seq, body FROM api_requests WHERE method = 'POST' AND route = '/api/tickets'),
+j AS (SELECT seq, CASE WHEN json_valid(body) THEN body::JSON END AS b FROM r)
+SELECT seq,
+  CASE WHEN b->>'$.issue_type' = 'Replacement Request' THEN 'RPL'
+       WHEN b->>'$.issue_type' IN ('Damaged Unit', 'Technical Malfunction', 'Stove Not Igniting') THEN 'RPR'
+       ELSE 'TKT' END AS prefix
+FROM j WHERE b IS NOT NULL AND json_type(b) = 'OBJECT'
+"""
+
+ASSESSMENT_OUTCOME_SQL = """
+WITH r AS (SELECT DISTINCT seq, body FROM api_requests
+           WHERE method = 'PATCH' AND route = '/api/tickets/:id/assessment'),
+j AS (SELECT seq, CASE WHEN json_valid(body) THEN body::JSON END AS b FROM r),
+k AS (SELECT seq, json_type(b, '$.decision') AS t, b->>'$.decision' AS d FROM j
+      WHERE b IS NOT NULL AND json_type(b) = 'OBJECT'),
+v AS (SELECT seq, t, d,
+        (t IS NULL OR t = 'NULL' OR (t = 'VARCHAR' AND d = '') OR (t = 'BOOLEAN' AND d = 'false')
+         OR (t IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST(d AS DOUBLE) = 0)) AS missing,
+        t = 'VARCHAR' AND d IN ('Approved for Manager Review', 'Rejected', 'More Information Required') AS known
+      FROM k)
+SELECT seq,
+  CASE WHEN NOT missing AND known THEN
+    CASE d WHEN 'Approved for Manager Review' THEN 'Manager Review' WHEN 'Rejected' THEN 'Rejected'
+           ELSE 'Pending Info' END END AS next_status,
+  CASE WHEN NOT missing AND known THEN d = 'Approved for Manager Review' END AS alert,
+  CASE WHEN missing THEN 'Assessment decision is required'
+       WHEN NOT known THEN 'Invalid assessment decision' END AS error
+FROM v
+"""

@@ -83,3 +83,12 @@ def test_insight_reports_match_sql(spark, data_root, table_set, name, sql_name):
     from deskline.plans import insights
     location = os.path.join(data_root, table_set)
     assert_same(getattr(insights, name)(spark, location), location, getattr(insights, sql_name))
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql_name", [("ticket_classify", "TICKET_PREFIX_SQL"),
+                                           ("assessment_outcome", "ASSESSMENT_OUTCOME_SQL")])
+def test_request_reports_match_sql(spark, data_root, table_set, name, sql_name):
+    from deskline.plans import requests
+    location = os.path.join(data_root, table_set)
+    assert_same(getattr(requests, name)(spark, location), location, getattr(requests, sql_name))
