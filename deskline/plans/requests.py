@@ -187,3 +187,34 @@ SELECT seq,
        WHEN NOT known THEN 'Invalid assessment decision' END AS error
 FROM v
 """
+
+
+def _present_sql(key: str) -> str:
+    """SQL test that a JSON body value is present and not null, '', 0 or false."""
+    t, v = f"json_type(b, '$.{key}')", f"b->>'$.{key}'"
+    return (f"({t} IS NOT NULL AND {t} <> 'NULL' AND NOT ({t} = 'VARCHAR' AND {v} = '') "
+            f"AND NOT ({t} = 'BOOLEAN' AND {v} = 'false') "
+            f"AND NOT ({t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST({v} AS DOUBLE) = 0))")
+
+
+MISSING_REQUIRED_VALUES_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, method, route, body FROM api_requests),
+k AS (SELECT seq,
+        CASE method || ' ' || route
+          WHEN 'PATCH /api/tickets/:id/assessment' THEN 'assessment'
+          WHEN 'PATCH /api/tickets/:id/resolution' THEN 'resolution'
+          WHEN 'POST /api/tickets/:id/note' THEN 'note'
+          WHEN 'POST /api/agents' THEN 'create_agent'
+          WHEN 'POST /api/carbon' THEN 'create_credit' END AS kind,
+        CASE WHEN json_valid(body) THEN body::JSON END AS b
+      FROM r)
+SELECT seq, kind,
+  CASE WHEN kind = 'assessment' AND NOT {_present_sql('decision')} THEN 'Assessment decision is required'
+       WHEN kind = 'resolution' AND NOT {_present_sql('resolution')} THEN 'Resolution text is required.'
+       WHEN kind = 'note' AND NOT {_present_sql('text')} THEN 'Note text is required.'
+       WHEN kind = 'create_agent' AND NOT ({_present_sql('name')} AND {_present_sql('role')})
+         THEN 'Name and role are required.'
+       WHEN kind = 'create_credit' AND NOT {_present_sql('credits_issued')} THEN 'Credits amount is required.'
+  END AS error
+FROM k WHERE kind IS NOT NULL AND b IS NOT NULL AND json_type(b) = 'OBJECT'
+"""
