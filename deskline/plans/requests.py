@@ -218,3 +218,35 @@ SELECT seq, kind,
   END AS error
 FROM k WHERE kind IS NOT NULL AND b IS NOT NULL AND json_type(b) = 'OBJECT'
 """
+
+
+AUDIT_TEXTS_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, method, route, body FROM api_requests),
+k AS (SELECT seq,
+        CASE method || ' ' || route
+          WHEN 'POST /api/tickets' THEN 'create_ticket'
+          WHEN 'PATCH /api/tickets/:id/assessment' THEN 'assessment'
+          WHEN 'PATCH /api/tickets/:id/status' THEN 'status'
+          WHEN 'PATCH /api/tickets/:id/resolution' THEN 'resolution'
+          WHEN 'POST /api/tickets/:id/note' THEN 'note' END AS kind,
+        CASE WHEN json_valid(body) THEN body::JSON END AS b
+      FROM r),
+o AS (SELECT seq, kind, b,
+        CASE WHEN {_present_sql('notes')} THEN b->>'$.notes' ELSE 'None' END AS n,
+        CASE WHEN json_type(b, '$.decision') = 'VARCHAR' THEN b->>'$.decision' END AS d
+      FROM k WHERE kind IS NOT NULL AND b IS NOT NULL AND json_type(b) = 'OBJECT'),
+t AS (SELECT seq,
+  CASE WHEN kind = 'create_ticket' AND coalesce(json_type(b, '$.customer_name'), 'NULL') <> 'NULL'
+         THEN 'Ticket successfully logged into CRM.'
+       WHEN kind = 'assessment' AND d = 'Approved for Manager Review'
+         THEN 'Stage 2 Completed: CX Approved. Notes: "' || n || '". Ownership transferred to Carbon Manager.'
+       WHEN kind = 'assessment' AND d = 'Rejected' THEN 'Stage 2 Completed: CX Rejected. Reason: "' || n || '".'
+       WHEN kind = 'assessment' AND d = 'More Information Required'
+         THEN 'Stage 2 Paused: CX requested info. Requirements: "' || n || '".'
+       WHEN kind = 'status' THEN 'Status manually updated to: ' || coalesce(b->>'$.status', 'null')
+       WHEN kind = 'resolution' AND {_present_sql('resolution')}
+         THEN 'Resolution logged and ticket closed: "' || (b->>'$.resolution') || '"'
+       WHEN kind = 'note' AND {_present_sql('text')} THEN 'Note added: ' || (b->>'$.text')
+  END AS event_text FROM o)
+SELECT seq, event_text FROM t WHERE event_text IS NOT NULL
+"""

@@ -88,7 +88,8 @@ def test_insight_reports_match_sql(spark, data_root, table_set, name, sql_name):
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql_name", [("ticket_classify", "TICKET_PREFIX_SQL"),
                                            ("assessment_outcome", "ASSESSMENT_OUTCOME_SQL"),
-                                           ("validate_required", "MISSING_REQUIRED_VALUES_SQL")])
+                                           ("validate_required", "MISSING_REQUIRED_VALUES_SQL"),
+                                           ("timeline_events", "AUDIT_TEXTS_SQL")])
 def test_request_reports_match_sql(spark, data_root, table_set, name, sql_name):
     from deskline.plans import requests
     location = os.path.join(data_root, table_set)
