@@ -250,3 +250,30 @@ t AS (SELECT seq,
   END AS event_text FROM o)
 SELECT seq, event_text FROM t WHERE event_text IS NOT NULL
 """
+
+
+NEW_TICKET_REFS_SQL = """
+WITH r AS (SELECT DISTINCT seq, ts, body FROM api_requests WHERE method = 'POST' AND route = '/api/tickets'),
+j AS (SELECT seq, ts, CASE WHEN json_valid(body) THEN body::JSON END AS b FROM r),
+v AS (SELECT seq, lpad(CAST(year(ts AT TIME ZONE 'UTC') % 100 AS VARCHAR), 2, '0') AS yy,
+        CASE WHEN b->>'$.issue_type' = 'Replacement Request' THEN 'RPL'
+             WHEN b->>'$.issue_type' IN ('Damaged Unit', 'Technical Malfunction', 'Stove Not Igniting') THEN 'RPR'
+             ELSE 'TKT' END AS prefix
+      FROM j WHERE b IS NOT NULL AND json_type(b) = 'OBJECT'
+        AND coalesce(json_type(b, '$.customer_name'), 'NULL') <> 'NULL'),
+n AS (SELECT *, row_number() OVER (PARTITION BY yy ORDER BY seq) AS rk FROM v)
+SELECT seq, printf('%s-%s-%03d', prefix, yy,
+  (SELECT count(*) FROM tickets WHERE contains(ticket_ref, '-' || n.yy || '-')) + rk) AS ticket_ref
+FROM n
+"""
+
+NEW_CREDIT_REFS_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, ts, body FROM api_requests WHERE method = 'POST' AND route = '/api/carbon'),
+j AS (SELECT seq, ts, CASE WHEN json_valid(body) THEN body::JSON END AS b FROM r),
+v AS (SELECT seq, lpad(CAST(year(ts AT TIME ZONE 'UTC') % 100 AS VARCHAR), 2, '0') AS yy
+      FROM j WHERE b IS NOT NULL AND json_type(b) = 'OBJECT' AND {_present_sql('credits_issued')}),
+n AS (SELECT *, row_number() OVER (PARTITION BY yy ORDER BY seq) AS rk FROM v)
+SELECT seq, printf('CC-%s-%03d', yy,
+  (SELECT count(*) FROM carbon_credits WHERE starts_with(cc_ref, 'CC-' || n.yy || '-')) + rk) AS cc_ref
+FROM n
+"""
