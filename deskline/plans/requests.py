@@ -277,3 +277,12 @@ SELECT seq, printf('CC-%s-%03d', yy,
   (SELECT count(*) FROM carbon_credits WHERE starts_with(cc_ref, 'CC-' || n.yy || '-')) + rk) AS cc_ref
 FROM n
 """
+
+
+DUPLICATE_TICKET_REFS_SQL = f"""
+WITH p AS ({NEW_TICKET_REFS_SQL})
+SELECT seq, ticket_ref,
+  (ticket_ref IN (SELECT ticket_ref FROM tickets WHERE ticket_ref IS NOT NULL)
+   OR row_number() OVER (PARTITION BY ticket_ref ORDER BY seq) > 1) AS duplicate
+FROM p
+"""

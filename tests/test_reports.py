@@ -91,7 +91,8 @@ def test_insight_reports_match_sql(spark, data_root, table_set, name, sql_name):
                                            ("validate_required", "MISSING_REQUIRED_VALUES_SQL"),
                                            ("timeline_events", "AUDIT_TEXTS_SQL"),
                                            ("ticket_ref_assign", "NEW_TICKET_REFS_SQL"),
-                                           ("carbon_ref_assign", "NEW_CREDIT_REFS_SQL")])
+                                           ("carbon_ref_assign", "NEW_CREDIT_REFS_SQL"),
+                                           ("check_unique", "DUPLICATE_TICKET_REFS_SQL")])
 def test_request_reports_match_sql(spark, data_root, table_set, name, sql_name):
     from deskline.plans import requests
     location = os.path.join(data_root, table_set)
