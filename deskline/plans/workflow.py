@@ -286,3 +286,25 @@ def delete_tickets(spark: SparkSession, location: str, ids: DataFrame) -> DataFr
     out = ops.cascade_delete(tickets, timeline, notifications, ids)
     written = write_tables(new_run_dir(spark, "ticket-delete"), out)
     return written["removed"]
+
+
+CREDIT_STATUS_CHANGES_SQL = """
+WITH r AS (SELECT DISTINCT seq, target_id, body FROM api_requests
+           WHERE method = 'PATCH' AND route = '/api/carbon/:id/status'),
+j AS (SELECT seq, target_id, CASE WHEN json_valid(body) THEN body::JSON END AS b FROM r),
+a AS (SELECT seq, target_id AS id, b->>'$.status' AS status FROM j
+      WHERE b IS NOT NULL AND json_type(b) = 'OBJECT' AND target_id IN (SELECT id FROM carbon_credits))
+SELECT id, arg_max_null(status, seq) AS status FROM a GROUP BY id
+"""
+
+AGENT_DELETIONS_SQL = """
+WITH r AS (SELECT DISTINCT seq, target_id, body FROM api_requests
+           WHERE method = 'DELETE' AND route = '/api/agents/:id'),
+o AS (SELECT seq, target_id FROM r
+      WHERE body IS NULL OR (json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body::JSON END) = 'OBJECT')),
+f AS (SELECT target_id, min(seq) AS first FROM o WHERE target_id IS NOT NULL GROUP BY target_id),
+d AS (SELECT o.seq, o.target_id AS agent_id,
+        coalesce(o.target_id IN (SELECT id FROM agents) AND o.seq = f.first, false) AS deleted
+      FROM o LEFT JOIN f ON o.target_id = f.target_id)
+SELECT seq, agent_id, deleted, CASE WHEN NOT deleted THEN 'Agent not found.' END AS error FROM d
+"""

@@ -97,3 +97,12 @@ def test_request_reports_match_sql(spark, data_root, table_set, name, sql_name):
     from deskline.plans import requests
     location = os.path.join(data_root, table_set)
     assert_same(getattr(requests, name)(spark, location), location, getattr(requests, sql_name))
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql_name", [("carbon_status_batch", "CREDIT_STATUS_CHANGES_SQL"),
+                                           ("agent_delete_batch", "AGENT_DELETIONS_SQL")])
+def test_change_jobs_match_sql(spark, data_root, table_set, name, sql_name):
+    from deskline.plans import workflow
+    location = os.path.join(data_root, table_set)
+    assert_same(getattr(workflow, name)(spark, location), location, getattr(workflow, sql_name))
