@@ -189,7 +189,7 @@ FROM v
 """
 
 
-def _present_sql(key: str) -> str:
+def present_value_sql(key: str) -> str:
     """SQL test that a JSON body value is present and not null, '', 0 or false."""
     t, v = f"json_type(b, '$.{key}')", f"b->>'$.{key}'"
     return (f"({t} IS NOT NULL AND {t} <> 'NULL' AND NOT ({t} = 'VARCHAR' AND {v} = '') "
@@ -209,12 +209,12 @@ k AS (SELECT seq,
         CASE WHEN json_valid(body) THEN body::JSON END AS b
       FROM r)
 SELECT seq, kind,
-  CASE WHEN kind = 'assessment' AND NOT {_present_sql('decision')} THEN 'Assessment decision is required'
-       WHEN kind = 'resolution' AND NOT {_present_sql('resolution')} THEN 'Resolution text is required.'
-       WHEN kind = 'note' AND NOT {_present_sql('text')} THEN 'Note text is required.'
-       WHEN kind = 'create_agent' AND NOT ({_present_sql('name')} AND {_present_sql('role')})
+  CASE WHEN kind = 'assessment' AND NOT {present_value_sql('decision')} THEN 'Assessment decision is required'
+       WHEN kind = 'resolution' AND NOT {present_value_sql('resolution')} THEN 'Resolution text is required.'
+       WHEN kind = 'note' AND NOT {present_value_sql('text')} THEN 'Note text is required.'
+       WHEN kind = 'create_agent' AND NOT ({present_value_sql('name')} AND {present_value_sql('role')})
          THEN 'Name and role are required.'
-       WHEN kind = 'create_credit' AND NOT {_present_sql('credits_issued')} THEN 'Credits amount is required.'
+       WHEN kind = 'create_credit' AND NOT {present_value_sql('credits_issued')} THEN 'Credits amount is required.'
   END AS error
 FROM k WHERE kind IS NOT NULL AND b IS NOT NULL AND json_type(b) = 'OBJECT'
 """
@@ -232,7 +232,7 @@ k AS (SELECT seq,
         CASE WHEN json_valid(body) THEN body::JSON END AS b
       FROM r),
 o AS (SELECT seq, kind, b,
-        CASE WHEN {_present_sql('notes')} THEN b->>'$.notes' ELSE 'None' END AS n,
+        CASE WHEN {present_value_sql('notes')} THEN b->>'$.notes' ELSE 'None' END AS n,
         CASE WHEN json_type(b, '$.decision') = 'VARCHAR' THEN b->>'$.decision' END AS d
       FROM k WHERE kind IS NOT NULL AND b IS NOT NULL AND json_type(b) = 'OBJECT'),
 t AS (SELECT seq,
@@ -244,9 +244,9 @@ t AS (SELECT seq,
        WHEN kind = 'assessment' AND d = 'More Information Required'
          THEN 'Stage 2 Paused: CX requested info. Requirements: "' || n || '".'
        WHEN kind = 'status' THEN 'Status manually updated to: ' || coalesce(b->>'$.status', 'null')
-       WHEN kind = 'resolution' AND {_present_sql('resolution')}
+       WHEN kind = 'resolution' AND {present_value_sql('resolution')}
          THEN 'Resolution logged and ticket closed: "' || (b->>'$.resolution') || '"'
-       WHEN kind = 'note' AND {_present_sql('text')} THEN 'Note added: ' || (b->>'$.text')
+       WHEN kind = 'note' AND {present_value_sql('text')} THEN 'Note added: ' || (b->>'$.text')
   END AS event_text FROM o)
 SELECT seq, event_text FROM t WHERE event_text IS NOT NULL
 """
@@ -271,7 +271,7 @@ NEW_CREDIT_REFS_SQL = f"""
 WITH r AS (SELECT DISTINCT seq, ts, body FROM api_requests WHERE method = 'POST' AND route = '/api/carbon'),
 j AS (SELECT seq, ts, CASE WHEN json_valid(body) THEN body::JSON END AS b FROM r),
 v AS (SELECT seq, lpad(CAST(year(ts AT TIME ZONE 'UTC') % 100 AS VARCHAR), 2, '0') AS yy
-      FROM j WHERE b IS NOT NULL AND json_type(b) = 'OBJECT' AND {_present_sql('credits_issued')}),
+      FROM j WHERE b IS NOT NULL AND json_type(b) = 'OBJECT' AND {present_value_sql('credits_issued')}),
 n AS (SELECT *, row_number() OVER (PARTITION BY yy ORDER BY seq) AS rk FROM v)
 SELECT seq, printf('CC-%s-%03d', yy,
   (SELECT count(*) FROM carbon_credits WHERE starts_with(cc_ref, 'CC-' || n.yy || '-')) + rk) AS cc_ref

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from deskline.operators import quality, stats
 from deskline.operators import workflow as ops
 from deskline.plans.dashboard import REPORT_AS_OF, SLA_DAYS
-from deskline.plans.requests import ingest_request_log, load_requests
+from deskline.plans.requests import ingest_request_log, load_requests, present_value_sql
 from deskline.schemas import columns_of
 from deskline.session import new_run_dir
 from deskline.sources.snapshots import write_table, write_tables
@@ -308,3 +308,39 @@ d AS (SELECT o.seq, o.target_id AS agent_id,
       FROM o LEFT JOIN f ON o.target_id = f.target_id)
 SELECT seq, agent_id, deleted, CASE WHEN NOT deleted THEN 'Agent not found.' END AS error FROM d
 """
+
+
+_ACCEPTED_UPDATES_SQL = f"""
+WITH r AS (SELECT DISTINCT seq, ts, method, route, target_id, body FROM api_requests),
+k AS (SELECT seq, ts, target_id,
+        CASE method || ' ' || route
+          WHEN 'PATCH /api/tickets/:id/assessment' THEN 'assessment'
+          WHEN 'PATCH /api/tickets/:id/status' THEN 'status'
+          WHEN 'PATCH /api/tickets/:id/resolution' THEN 'resolution' END AS kind,
+        CASE WHEN json_valid(body) THEN body::JSON END AS b
+      FROM r)
+SELECT seq, ts, target_id AS id, kind,
+  CASE kind WHEN 'status' THEN b->>'$.status' WHEN 'resolution' THEN 'Resolved'
+    ELSE CASE b->>'$.decision' WHEN 'Approved for Manager Review' THEN 'Manager Review'
+      WHEN 'Rejected' THEN 'Rejected' ELSE 'Pending Info' END END AS new_status,
+  CASE WHEN kind = 'resolution' THEN b->>'$.resolution' END AS resolution
+FROM k
+WHERE kind IS NOT NULL AND b IS NOT NULL AND json_type(b) = 'OBJECT' AND target_id IN (SELECT id FROM tickets)
+  AND (kind = 'status'
+       OR (kind = 'resolution' AND {present_value_sql('resolution')})
+       OR (kind = 'assessment' AND {present_value_sql('decision')} AND json_type(b, '$.decision') = 'VARCHAR'
+           AND b->>'$.decision' IN ('Approved for Manager Review', 'Rejected', 'More Information Required')))
+"""
+
+TICKET_TOUCH_SQL = f"""
+SELECT id, arg_max(ts, seq) AS updated_at FROM ({_ACCEPTED_UPDATES_SQL}) GROUP BY id
+"""
+
+REPLAYED_TICKETS_SQL = f"""
+WITH u AS ({_ACCEPTED_UPDATES_SQL}),
+s AS (SELECT id, arg_max_null(new_status, seq) AS status, arg_max(ts, seq) AS updated_at,
+        arg_max(resolution, seq) FILTER (WHERE kind = 'resolution') AS new_resolution
+      FROM u GROUP BY id)
+SELECT s.id, s.status, coalesce(s.new_resolution, t.resolution) AS resolution, s.updated_at
+FROM s JOIN tickets t ON s.id = t.id
+"""

@@ -101,7 +101,9 @@ def test_request_reports_match_sql(spark, data_root, table_set, name, sql_name):
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql_name", [("carbon_status_batch", "CREDIT_STATUS_CHANGES_SQL"),
-                                           ("agent_delete_batch", "AGENT_DELETIONS_SQL")])
+                                           ("agent_delete_batch", "AGENT_DELETIONS_SQL"),
+                                           ("ticket_touch", "TICKET_TOUCH_SQL"),
+                                           ("ticket_command_replay", "REPLAYED_TICKETS_SQL")])
 def test_change_jobs_match_sql(spark, data_root, table_set, name, sql_name):
     from deskline.plans import workflow
     location = os.path.join(data_root, table_set)
