@@ -37,6 +37,7 @@ MIN_DOCUMENTS = 50
 MAX_DISTANCE = 70.0
 
 VECTOR = ["__x1", "__x2", "__x3", "__x4"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def _count_signs(text: Column, signs: str) -> Column:
@@ -197,8 +198,11 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     like the results are replaced; every row is kept, repeated ones too.
     """
     estimates = broadcast_if_small(robust_estimates(docs))
-    judged = (_with_repeats(_with_vector(_with_counts(docs))).withColumn("__group", _group_key())
-              .join(estimates, "__group", "left")
+    counted = _with_repeats(_with_vector(_with_counts(docs))).withColumn("__group", _group_key())
+    others = [c for c in counted.columns if c not in COUNTS and (c in [*VECTOR, "__group"] or not c.startswith("__"))]
+    # A filter on the verdict would otherwise be pushed down to the text, each count written out again for every use.
+    counted = counted.select(*others, F.inline(F.array(F.struct(*COUNTS))))
+    judged = (counted.join(estimates, "__group", "left")
               .withColumn("distance", _distance() / F.col("__scale"))
               .withColumn("base_failed", (F.col("n_words") < 10)
                           | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
