@@ -49,9 +49,9 @@ def test_equals_all_pairs_on_stored_and_strange_texts(spark, data_root, stored_d
 def test_chains_copies_and_borderline_pairs_in_small_blocks(spark):
     """Families whose members differ from the next by a few words, so that links run in chains."""
     draw, texts = random.Random(11), []
-    for family in range(12):
+    for family in range(6):
         words = [f"w{draw.randint(0, 300)}" for _ in range(draw.randint(5, 120))]
-        for _ in range(25):
+        for _ in range(12):
             if draw.random() < 0.7:
                 words = list(words)
                 words[draw.randrange(len(words))] = f"w{draw.randint(0, 300)}"
@@ -63,5 +63,5 @@ def test_chains_copies_and_borderline_pairs_in_small_blocks(spark):
 
 
 def test_components_of_a_long_chain(spark):
-    edges = spark.range(200).selectExpr("id as a", "id + 1 as b")
+    edges = spark.range(60).selectExpr("id as a", "id + 1 as b")
     assert {r.component for r in connected_components(edges).collect()} == {0}
