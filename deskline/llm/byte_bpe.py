@@ -29,7 +29,7 @@ from deskline.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NEVER = 1 << 40          # later than any merge
-KEPT_MATCHES = 1_000_000   # encodings a worker remembers before it starts afresh
+KEPT_MATCHES = 150_000   # encodings a worker remembers before it starts afresh
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
