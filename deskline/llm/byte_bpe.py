@@ -17,7 +17,7 @@ import struct
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from deskline.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NEVER = 1 << 40          # later than any merge
-KEPT_MATCHES = 150_000   # encodings a worker remembers before it starts afresh
+KEPT_MATCHES = 50_000   # encodings a worker remembers before it starts afresh
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -214,9 +214,9 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None, text: str = "te
     ship_package(spark)
     codec = spark.sparkContext.broadcast(load_codec(ranks_path or default_ranks_path()))
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([codec.value.encode_packed(t) if isinstance(t, str) else b"" for t in texts], dtype=object)
+    @F.arrow_udf("binary")
+    def encode(texts: pa.Array) -> pa.Array:
+        return pa.array([codec.value.encode_packed(t.as_py() or "") for t in texts], pa.binary())
 
     return (docs.withColumn(ids, encode(F.col(text)))
             .withColumn(n_tokens, (F.octet_length(ids) / 4).cast("bigint")))
@@ -229,9 +229,9 @@ def decode_ids(encoded: DataFrame, ranks_path: str | None = None, ids: str = "to
     ship_package(spark)
     codec = spark.sparkContext.broadcast(load_codec(ranks_path or default_ranks_path()))
 
-    @F.pandas_udf("binary")
-    def decode(packed: pd.Series) -> pd.Series:
-        return pd.Series([codec.value.decode_packed(p) if p is not None else b"" for p in packed], dtype=object)
+    @F.arrow_udf("binary")
+    def decode(packed: pa.Array) -> pa.Array:
+        return pa.array([codec.value.decode_packed(p.as_py() or b"") for p in packed], pa.binary())
 
     return encoded.withColumn(decoded, decode(F.col(ids)))
 
