@@ -8,6 +8,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _one_letter(letter: str) -> str:
+    """Match one letter in either case; the dotless and the dotted capital i are letters of their own."""
+    if letter in "iI":
+        return "(?-iu:[iI])"
+    return f"(?-iu:{letter})" if letter in "ıİ" else re.escape(letter)
+
+
+def rounded_amount(text: Column) -> Column:
+    """A decimal number's text rounded to 2 places, halves away from zero; null beyond 28 digits.
+
+    Digits after the third decimal are cut off first, so that nothing is rounded
+    twice.  A number with an exponent keeps 28 decimals until it is rounded.
+    """
+    cut = F.regexp_replace(text, r"^([^.eE]*\.\d{3})\d+$", "$1")
+    return F.coalesce(F.round(cut.try_cast("decimal(38,28)"), 2).cast("decimal(38,2)"),
+                      F.round(cut.try_cast("decimal(38,10)"), 2).cast("decimal(38,2)"))
+
+
 def like_pattern_to_regex(pattern: str) -> str:
     """Translate a LIKE pattern into an anchored Java regular expression.
 
@@ -23,7 +41,7 @@ def like_pattern_to_regex(pattern: str) -> str:
         ch = pattern[i]
         if ch == "\\":
             if i + 1 < n:
-                out.append(re.escape(pattern[i + 1]))
+                out.append(_one_letter(pattern[i + 1]))
                 i += 2
                 continue
             # A lone trailing backslash matches nothing further: drop it.
@@ -34,7 +52,7 @@ def like_pattern_to_regex(pattern: str) -> str:
         elif ch == "_":
             out.append(".")
         else:
-            out.append(re.escape(ch))
+            out.append(_one_letter(ch))
         i += 1
     return "(?ius)^" + "".join(out) + r"\z"
 

@@ -69,7 +69,7 @@ def kept_files(files: DataFrame) -> DataFrame:
 def corpus_manifest(files: DataFrame) -> DataFrame:
     """Kept files in case-insensitive path order, each with an 'a > b > c' header."""
     kept = kept_files(files).select("path", F.regexp_replace("path", "/", " > ").alias("header"))
-    return global_position(kept, [F.lower(F.col("path")).asc(), F.col("path").asc()])
+    return global_position(kept, [F.lower(F.translate("path", "Σİ", "σi")).asc(), F.col("path").asc()])
 
 
 def corpus_lines(files: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from deskline.functions.domain import (
     ERR_AGENT_REQUIRED, ERR_CREDITS_REQUIRED, ERR_DECISION_REQUIRED, ERR_NOTE_REQUIRED,
     ERR_RESOLUTION_REQUIRED,
 )
-from deskline.functions.text import over_limit
+from deskline.functions.text import over_limit, rounded_amount
 from deskline.operators import numbering
 from deskline.operators.workflow import DECIMAL_TEXT, mark_stored_duplicates
 from deskline.schemas import COLUMN_DEFAULTS, NOW, TEXT_LIMITS, columns_of, schema_of
@@ -59,8 +59,8 @@ def validate_columns(requests: DataFrame) -> DataFrame:
         for c in REQUEST_COLUMNS[k]:
             rule((kind == k) & over_limit(field(c), limits[c]), c, "too long")
     amount = F.trim(field("credits_issued"))
-    exact = F.when(amount.rlike(DECIMAL_TEXT), amount.try_cast("decimal(38,10)"))
-    bad = exact.isNull() | (F.abs(F.round(exact, 2)) >= F.lit(100_000_000))
+    rounded = F.when(amount.rlike(DECIMAL_TEXT), rounded_amount(amount))
+    bad = rounded.isNull() | (F.abs(rounded) >= F.lit(100_000_000))
     rule((kind == "create_credit") & field("credits_issued").isNotNull() & bad, "credits_issued", "bad amount")
     broken = F.filter(F.array(*checks), lambda x: x.isNotNull())
     return (readable(requests, *[k for k, _ in CREATE_KIND_TABLES])

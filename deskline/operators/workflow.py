@@ -28,7 +28,7 @@ from deskline.functions.domain import (
     EVENT_MORE_INFO, EVENT_NOTE, EVENT_REJECTED, EVENT_RESOLVED, EVENT_STATUS, DECISION_APPROVE,
     DECISION_MORE_INFO, DECISION_REJECT, template, ticket_prefix,
 )
-from deskline.functions.text import over_limit
+from deskline.functions.text import over_limit, rounded_amount
 from deskline.operators import numbering
 from deskline.session import ensure_checkpoint_dir
 from deskline.schemas import AGENT_INPUT_COLUMNS, TEXT_LIMITS, TICKET_INPUT_COLUMNS, columns_of
@@ -388,10 +388,9 @@ def parse_amount(text: Column) -> tuple[Column, Column]:
     """
     t = F.trim(text)
     is_number = F.coalesce(t.rlike(DECIMAL_TEXT), F.lit(False))
-    exact = F.when(is_number, t.try_cast("decimal(38,10)"))
-    rounded = F.round(exact, 2)
+    rounded = F.when(is_number, rounded_amount(t))
     fits = F.abs(rounded) < F.lit(100_000_000)
-    error = (F.when(~is_number | exact.isNull(), F.lit(ERR_BAD_AMOUNT))
+    error = (F.when(~is_number | rounded.isNull(), F.lit(ERR_BAD_AMOUNT))
              .when(~fits, F.lit(ERR_AMOUNT_OVERFLOW)))
     return F.when(error.isNull(), rounded.cast("decimal(10,2)")), error
 

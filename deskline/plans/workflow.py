@@ -277,17 +277,6 @@ FROM notifications n LEFT JOIN tickets t ON n.ticket_id = t.id
 """
 
 
-def delete_tickets(spark: SparkSession, location: str, ids: DataFrame) -> DataFrame:
-    """Delete tickets with their history and notifications; writes the three new snapshots.
-
-    Returns (table_name, id) of every removed row.
-    """
-    tickets, timeline, notifications = _read(spark, location, "tickets", "ticket_timeline", "notifications")
-    out = ops.cascade_delete(tickets, timeline, notifications, ids)
-    written = write_tables(new_run_dir(spark, "ticket-delete"), out)
-    return written["removed"]
-
-
 CREDIT_STATUS_CHANGES_SQL = """
 WITH r AS (SELECT DISTINCT seq, target_id, body FROM api_requests
            WHERE method = 'PATCH' AND route = '/api/carbon/:id/status'),

@@ -20,12 +20,25 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
 
+def _status(path: str):
+    """The path's entry in the file system that Spark reads it from, or None where nothing is stored."""
+    spark = SparkSession.active()
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(place) if store.exists(place) else None
+
+
 def table_path(location: str, table: str) -> str:
     """Path of a table below a location: ``<location>/<table>.parquet`` or ``<location>/<table>``."""
     candidate = os.path.join(location, f"{table}.parquet")
-    if "://" in location or os.path.exists(candidate):
-        return candidate
-    return os.path.join(location, table)
+    return candidate if _status(candidate) else os.path.join(location, table)
+
+
+def table_folder(location: str, table: str) -> str | None:
+    """Path of a table that is stored as a folder of files, or None for one of loose files."""
+    path = table_path(location, table)
+    status = _status(path)
+    return path if status and status.isDirectory() else None
 
 
 def check_schema(found: T.StructType, declared: T.StructType, table: str) -> None:

@@ -27,6 +27,7 @@ from deskline.operators import stats, workflow
 from deskline.schemas import schema_of
 from deskline.session import ship_package
 from deskline.sources.requests import parse_requests, quarantine, readable
+from deskline.sources.tables import table_folder
 
 BREAKDOWN_DIMENSIONS = (("product", "product"), ("channel", "source"), ("priority", "priority"),
                         ("reporter", "reporter_role"))
@@ -34,11 +35,14 @@ BREAKDOWN_DIMENSIONS = (("product", "product"), ("channel", "source"), ("priorit
 
 def request_stream(spark: SparkSession, folder: str, pattern: str = "api_requests*.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """The request log as a stream of Parquet files below ``folder`` matching ``pattern``."""
-    reader = spark.readStream.schema(schema_of("api_requests")).option("pathGlobFilter", pattern)
+    """The request log as a stream: all files of a table folder, or the files in ``folder`` matching ``pattern``."""
+    reader = spark.readStream.schema(schema_of("api_requests"))
+    table = table_folder(folder, "api_requests")
+    if table is None:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(table or folder)
 
 
 def batch_writer(out_dir: str, outputs: Callable[[DataFrame], dict[str, DataFrame]]):
