@@ -11,9 +11,9 @@ from deskline.session import ensure_checkpoint_dir
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); a component is named for its smallest node.
 
-    Each round gives a node the smallest label around it and then that label's
-    own label, so long chains need a logarithmic number of rounds.  Labels are
-    checkpointed every round.
+    Each round gives a node the smallest label around it, and then the smallest
+    that any node of that label has met, so that groups merge whole and long
+    chains need few rounds.  Labels are checkpointed every round.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select("a", "b").union(edges.select(F.col("b"), F.col("a"))).where("a <> b").distinct().checkpoint()
@@ -23,7 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         around = (both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near")))
         nearer = (labels.join(around, labels["node"] == around["a"])
                   .select("node", "component", F.least("component", "near").alias("low")))
-        parents = labels.select(F.col("node").alias("parent"), F.col("component").alias("above"))
+        # A label follows the smallest one that any of its nodes has met, so whole groups move at once.
+        parents = (nearer.select(F.explode(F.array("node", "component")).alias("parent"), F.col("low").alias("above"))
+                   .groupBy("parent").agg(F.min("above").alias("above")))
         moved = (nearer.join(parents, nearer["low"] == parents["parent"], "left")
                  .select("node", F.least("low", F.coalesce("above", "low")).alias("next"), "component").checkpoint())
         labels = moved.select("node", F.col("next").alias("component"))
