@@ -10,22 +10,29 @@ from pyspark.sql import functions as F
 from deskline.functions.calendar import utc_year2
 from deskline.operators import numbering, quality, workflow
 from deskline.session import ensure_checkpoint_dir, new_run_dir
-from deskline.sources.requests import KNOWN_KEYS, parse_requests, quarantine, readable, truthy, typed_requests
+from deskline.sources.requests import (
+    KNOWN_KEYS, TICKET_COMMAND_KINDS, parse_requests, quarantine, readable, truthy, typed_requests,
+)
 from deskline.sources.snapshots import write_table, write_tables
 from deskline.sources.tables import read_table
 
 INGEST_COLUMNS = ("seq", "ts", "kind", "target_id", "body_ok", "fields")
 
 
-def load_requests(spark: SparkSession, location: str) -> DataFrame:
-    """The request log of a location, parsed once and checkpointed.
+def load_requests(spark: SparkSession, location: str, *kinds: str) -> DataFrame:
+    """The location's requests of the given kinds (all if none are given), parsed once and checkpointed.
 
-    Every job branches several times off the parsed log (validation, numbering,
-    verdicts); the checkpoint in the shared checkpoint folder keeps the JSON
-    parsing out of each branch and cuts the lineage a retry would replay.
+    For jobs that branch several times off the parsed log (validation,
+    numbering, verdicts); the checkpoint in the shared checkpoint folder keeps
+    the JSON parsing out of each branch and cuts the lineage a retry would replay.
     """
     ensure_checkpoint_dir(spark)
-    return parse_requests(read_table(spark, location, "api_requests")).checkpoint(eager=True)
+    return scan_requests(spark, location, *kinds).checkpoint(eager=True)
+
+
+def scan_requests(spark: SparkSession, location: str, *kinds: str) -> DataFrame:
+    """The same requests without a checkpoint, for reports that pass over them once."""
+    return parse_requests(read_table(spark, location, "api_requests"), *kinds)
 
 
 def ingest_request_log(spark: SparkSession, location: str, out_dir: str) -> dict[str, DataFrame]:
@@ -48,28 +55,28 @@ def request_log_ingest(spark: SparkSession, location: str) -> DataFrame:
 
 
 def validate_required(spark: SparkSession, location: str) -> DataFrame:
-    return quality.validate_required(load_requests(spark, location))
+    return quality.validate_required(scan_requests(spark, location, "assessment", "resolution", "note", "create_agent", "create_credit"))
 
 
 def validate_columns(spark: SparkSession, location: str) -> DataFrame:
-    return quality.validate_columns(load_requests(spark, location))
+    return quality.validate_columns(scan_requests(spark, location, *quality.REQUEST_COLUMNS))
 
 
 def ticket_classify(spark: SparkSession, location: str) -> DataFrame:
-    return workflow.ticket_classify(load_requests(spark, location))
+    return workflow.ticket_classify(scan_requests(spark, location, "create_ticket"))
 
 
 def assessment_outcome(spark: SparkSession, location: str) -> DataFrame:
-    return workflow.assessment_outcome(load_requests(spark, location)).select(
+    return workflow.assessment_outcome(scan_requests(spark, location, "assessment")).select(
         "seq", "next_status", "alert", "error")
 
 
 def timeline_events(spark: SparkSession, location: str) -> DataFrame:
-    return workflow.timeline_events(load_requests(spark, location))
+    return workflow.timeline_events(scan_requests(spark, location, "create_ticket", *TICKET_COMMAND_KINDS))
 
 
 def _proposed_ticket_refs(spark: SparkSession, location: str) -> DataFrame:
-    cands = workflow.ticket_create_candidates(load_requests(spark, location))
+    cands = workflow.ticket_create_candidates(load_requests(spark, location, "create_ticket"))
     return workflow.propose_ticket_refs(cands.where(F.col("customer_name").isNotNull()),
                                         read_table(spark, location, "tickets"))
 
@@ -87,7 +94,7 @@ def check_unique(spark: SparkSession, location: str) -> DataFrame:
 
 def carbon_ref_assign(spark: SparkSession, location: str) -> DataFrame:
     """CC-YY-NNN for every credit request with an amount, from the credits' own yearly counter."""
-    reqs = readable(load_requests(spark, location), "create_credit").where(truthy("credits_issued"))
+    reqs = readable(load_requests(spark, location, "create_credit"), "create_credit").where(truthy("credits_issued"))
     rows = reqs.select("seq", utc_year2(F.col("ts")).alias("yy"))
     stored = numbering.stored_credit_refs_per_year(read_table(spark, location, "carbon_credits"), rows)
     numbered = numbering.number_per_year(rows, stored)
@@ -96,7 +103,7 @@ def carbon_ref_assign(spark: SparkSession, location: str) -> DataFrame:
 
 def surrogate_id_assign(spark: SparkSession, location: str) -> DataFrame:
     """New agent ids above the largest stored id, rising with seq."""
-    reqs = readable(load_requests(spark, location), "create_agent").where(truthy("name") & truthy("role"))
+    reqs = readable(load_requests(spark, location, "create_agent"), "create_agent").where(truthy("name") & truthy("role"))
     base = numbering.max_id(read_table(spark, location, "agents"))
     return numbering.assign_ids(reqs.select("seq"), base).select("seq", "id")
 

@@ -5,11 +5,10 @@ the ``:id`` of the route, and the JSON body as text.  Reading it:
 
 * rows delivered twice share a ``seq``; one row per ``seq`` is kept;
 * ``kind`` names the action from method and route;
-* the body is parsed once as ``map<string,string>`` (the value text: strings
-  unescaped, numbers and booleans as written, explicit null as NULL) and once
-  as ``map<string,variant>`` to know each value's JSON type, so that the
-  service's truthiness rule can be applied: a value is missing when absent,
-  null, ``""``, the number 0 or ``false`` (whitespace and the string "0" are
+* body values are kept as text: strings unescaped, numbers and booleans as
+  written (``1.10`` stays ``1.10``), explicit null as NULL.  Their JSON types
+  decide the service's truthiness rule: a value is missing when absent, null,
+  ``""``, the number 0 or ``false`` (whitespace and the string "0" are
   present);
 * a body that is not a JSON object makes the request unreadable; such rows
   are kept with ``body_ok = false`` and go to a quarantine table with a reason.
@@ -19,6 +18,9 @@ Only keys the action knows are kept in ``fields``.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,16 +54,28 @@ KNOWN_KEYS = {
 
 TICKET_COMMAND_KINDS = ("assessment", "status", "resolution", "note")
 
-_TRUTHY_SQL = """
+_NUMBER_SQL = """(schema_of_variant(v) IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT')
+    OR schema_of_variant(v) LIKE 'DECIMAL%')"""
+
+_TRUTHY_SQL = f"""
 transform_values(_vm, (k, v) -> CASE
   WHEN v IS NULL OR is_variant_null(v) THEN false
   WHEN schema_of_variant(v) = 'STRING' THEN variant_get(v, '$', 'string') <> ''
   WHEN schema_of_variant(v) = 'BOOLEAN' THEN variant_get(v, '$', 'boolean')
-  WHEN schema_of_variant(v) IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT')
-    OR schema_of_variant(v) LIKE 'DECIMAL%' THEN variant_get(v, '$', 'double') <> 0
+  WHEN {_NUMBER_SQL} THEN variant_get(v, '$', 'double') <> 0
   ELSE true END)
 """
 
+# Numbers as written, other values by their parsed text.
+_VALUES_SQL = """
+map_from_entries(transform(map_entries(_m), e -> struct(e.key,
+  CASE WHEN map_contains_key(_numbers, e.key) THEN _quoted[e.key] ELSE e.value END)))
+"""
+
+# A number outside of strings, after whatever stands before it.
+_BARE_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def request_kind(method: Column, route: Column) -> Column:
     expr = None
@@ -81,23 +95,43 @@ def _known_keys_filter(kind: Column, m: Column) -> Column:
     return F.map_filter(m, lambda key, _v: F.array_contains(allowed, key))
 
 
-def parse_requests(raw: DataFrame) -> DataFrame:
-    """One typed row per distinct ``seq`` of the raw log.
+def _sent_as(kinds: tuple[str, ...]) -> Column:
+    """Whether method and route are those of one of the kinds; a plain comparison that reaches the scan."""
+    return reduce(or_, [(F.col("method") == m) & (F.col("route") == r) for m, r, kind in ROUTE_KINDS if kind in kinds])
+
+
+def _json_object(body: Column, values: str) -> Column:
+    """A JSON object as a map, null for anything else.
+
+    The parser stops at the end of the first value.  Read as the first of two
+    elements, a body followed by other text is refused.
+    """
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), f"array<map<string,{values}>>", _STRICT_JSON)
+    return F.when(F.size(both) == 2, F.get(both, F.lit(0)))
+
+
+def parse_requests(raw: DataFrame, *kinds: str) -> DataFrame:
+    """One typed row per distinct ``seq`` of the raw log; only requests of the given kinds, if any are given.
+
+    Other kinds are left out before repeated deliveries are dropped and bodies
+    are parsed.  Repeated deliveries are identical, so the order is free.
 
     Columns: seq, ts, kind, target_id, body_ok, fields (map<string,string>),
     truthy (map<string,boolean> over the kept keys), reason (why an
     unreadable row is quarantined, else NULL).
     """
-    once = raw.dropDuplicates(["seq"])
+    once = (raw.where(_sent_as(kinds)) if kinds else raw).dropDuplicates(["seq"])
     kind = request_kind(F.col("method"), F.col("route"))
     parsed = once.select(
         "seq", "ts", kind.alias("kind"), "target_id", "body",
-        F.from_json("body", "map<string,string>").alias("_m"),
-        F.from_json("body", "map<string,variant>").alias("_vm"))
+        _json_object(F.col("body"), "string").alias("_m"),
+        _json_object(F.col("body"), "variant").alias("_vm"),
+        F.from_json(F.regexp_replace("body", _BARE_NUMBER, '$1"$2"'), "map<string,string>").alias("_quoted"))
+    parsed = parsed.withColumn("_numbers", F.expr(f"map_filter(_vm, (k, v) -> {_NUMBER_SQL})"))
     body_ok = (F.col("_m").isNotNull()
                | ((F.col("kind") == "delete_agent") & F.col("body").isNull()))
     fields = F.when(F.col("kind") == "delete_agent", F.create_map().cast("map<string,string>")) \
-        .otherwise(_known_keys_filter(F.col("kind"), F.col("_m")))
+        .otherwise(_known_keys_filter(F.col("kind"), F.expr(_VALUES_SQL)))
     truthy = F.map_filter(F.expr(_TRUTHY_SQL), lambda k, _v: F.map_contains_key(F.col("fields"), k))
     reason = (F.when(F.col("body").isNull(), F.lit("missing body"))
               .otherwise(F.lit("body is not a JSON object")))
