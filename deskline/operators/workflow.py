@@ -75,6 +75,15 @@ def _exists(rows: DataFrame, key: str, table: DataFrame, flag: str = "_exists")
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
+def _with_creation(requests: DataFrame, key: str, created: DataFrame | None) -> DataFrame:
+    """Add ``_in_time``: false when the row that ``key`` names was created by a later request of the same log."""
+    if created is None:
+        return requests.withColumn("_in_time", F.lit(True))
+    born = created.where("accepted").select(F.col("id").alias(key), F.col("seq").alias("_born"))
+    return (requests.join(born, key, "left")
+            .withColumn("_in_time", F.coalesce(F.col("seq") > F.col("_born"), F.lit(True))).drop("_born"))
+
+
 # ---------------------------------------------------------------- ticket commands
 
 def _notes_text() -> Column:
@@ -362,10 +371,15 @@ class AgentDeletion:
     removed: DataFrame   # removed agent rows
 
 
-def delete_agents(agents: DataFrame, requests: DataFrame) -> AgentDeletion:
-    """Remove agents named by delete requests; only the first request per existing id deletes."""
+def delete_agents(agents: DataFrame, requests: DataFrame, created: DataFrame | None = None) -> AgentDeletion:
+    """Remove agents named by delete requests; only the first request per existing id deletes.
+
+    ``created`` holds the results of agent creations from the same log (seq,
+    accepted, id): a request logged before its agent's creation finds no agent.
+    """
     reqs = readable(requests, "delete_agent").select("seq", F.col("target_id").alias("agent_id"))
-    firsts = numbering.first_seq_per_key(reqs, "agent_id")
+    reqs = _with_creation(reqs, "agent_id", created)
+    firsts = numbering.first_seq_per_key(reqs.where("_in_time"), "agent_id")
     flagged = _exists(reqs.join(firsts, "agent_id", "left"), "agent_id", agents)
     deleted = F.col("_exists") & (F.col("seq") == F.col("_first_seq"))
     deleted = F.coalesce(deleted, F.lit(False))
@@ -439,11 +453,16 @@ class CreditStatusChange:
     rejects: DataFrame
 
 
-def set_credit_status(credits: DataFrame, requests: DataFrame) -> CreditStatusChange:
-    """Apply logged credit status changes; the highest-seq accepted one per credit wins."""
+def set_credit_status(credits: DataFrame, requests: DataFrame, created: DataFrame | None = None) -> CreditStatusChange:
+    """Apply logged credit status changes; the highest-seq accepted one per credit wins.
+
+    ``created`` holds the results of credit creations from the same log (seq,
+    accepted, id): a change logged before its credit's creation finds no credit.
+    """
     cmds = readable(requests, "credit_status").select("seq", F.col("target_id").alias("credit_id"),
                                                       field("status").alias("status"))
-    cmds = _exists(cmds, "credit_id", credits)
+    cmds = _exists(_with_creation(cmds, "credit_id", created), "credit_id", credits)
+    cmds = cmds.withColumn("_exists", F.col("_exists") & F.col("_in_time"))
     cmds = cmds.select("seq", "credit_id", F.col("_exists").alias("accepted"),
                        F.when(F.col("_exists"), F.col("status")).alias("status"),
                        F.when(~F.col("_exists"), F.lit(ERR_CREDIT_NOT_FOUND)).alias("error"))

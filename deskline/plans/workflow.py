@@ -17,14 +17,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskline.operators import quality, stats
+from deskline.operators import numbering, quality, stats
 from deskline.operators import workflow as ops
 from deskline.plans.dashboard import REPORT_AS_OF, SLA_DAYS
-from deskline.plans.requests import ingest_request_log, load_requests, present_value_sql
+from deskline.plans.requests import ingest_request_log, load_requests, present_value_sql, scan_requests
 from deskline.schemas import columns_of
 from deskline.session import new_run_dir
 from deskline.sources.snapshots import write_table, write_tables
-from deskline.sources.tables import read_table
+from deskline.sources.tables import read_table, table_folder, table_path
 
 # Addresses of the desk's manager alerts.
 ALERT_RECIPIENT = "manager@desk.example.org"
@@ -35,6 +35,18 @@ def _read(spark: SparkSession, location: str, *tables: str) -> list[DataFrame]:
     return [read_table(spark, location, t) for t in tables]
 
 
+AGENT_ID_MARK = "agents_id_high_water"   # table of the highest agent id ever given out
+
+
+def _agent_id_mark(spark: SparkSession, location: str, agents: DataFrame) -> DataFrame:
+    """One row ``_base``: the highest agent id ever given out, also when that agent was deleted since."""
+    base = numbering.max_id(agents)
+    if table_folder(location, AGENT_ID_MARK):
+        stored = spark.read.schema("id_high_water bigint").parquet(table_path(location, AGENT_ID_MARK))
+        base = numbering.max_id(base.unionByName(stored.select(F.col("id_high_water").alias("_base"))), "_base")
+    return base
+
+
 def _timeline_out(history: DataFrame) -> DataFrame:
     return history.select(*columns_of("ticket_timeline"))
 
@@ -46,7 +58,7 @@ def apply_ticket_commands(spark: SparkSession, location: str, kinds=("assessment
                           run_dir: str | None = None) -> dict[str, DataFrame]:
     """Replay the log's ticket commands of the given kinds and write the results."""
     tickets, timeline = _read(spark, location, "tickets", "ticket_timeline")
-    requests = load_requests(spark, location).where(F.col("kind").isin(*kinds))
+    requests = load_requests(spark, location, *kinds)
     replay = ops.replay_commands(tickets, timeline, requests, recipient, sender)
     run_dir = run_dir or new_run_dir(spark, "ticket-commands")
     written = write_tables(run_dir, {
@@ -91,7 +103,7 @@ def ticket_note_batch(spark: SparkSession, location: str) -> DataFrame:
 def ticket_touch(spark: SparkSession, location: str) -> DataFrame:
     """updated_at of every ticket an accepted updating command touched: its highest-seq command's ts."""
     tickets = read_table(spark, location, "tickets")
-    commands = ops.ticket_commands(load_requests(spark, location), tickets)
+    commands = ops.ticket_commands(scan_requests(spark, location, "assessment", "status", "resolution"), tickets)
     return ops.ticket_changes(commands).select("id", "updated_at")
 
 
@@ -99,7 +111,7 @@ def manager_alert_outbox(spark: SparkSession, location: str, recipient: str | No
                          sender: str | None = ALERT_SENDER) -> DataFrame:
     """Alert e-mails for every accepted approval, appended to an outbox table."""
     tickets = read_table(spark, location, "tickets")
-    commands = ops.ticket_commands(load_requests(spark, location).where(F.col("kind") == "assessment"), tickets)
+    commands = ops.ticket_commands(scan_requests(spark, location, "assessment"), tickets)
     alerts = ops.manager_alerts(commands, tickets, recipient, sender)
     return write_table(alerts, os.path.join(new_run_dir(spark, "outbox"), "outbox"))
 
@@ -109,7 +121,7 @@ def manager_alert_outbox(spark: SparkSession, location: str, recipient: str | No
 def ticket_create_batch(spark: SparkSession, location: str) -> DataFrame:
     """Create tickets from the log; writes the new tickets and timeline snapshots and the rejects."""
     tickets, timeline = _read(spark, location, "tickets", "ticket_timeline")
-    created = ops.create_tickets(tickets, timeline, load_requests(spark, location))
+    created = ops.create_tickets(tickets, timeline, load_requests(spark, location, "create_ticket"))
     run_dir = new_run_dir(spark, "ticket-create")
     written = write_tables(run_dir, {"results": created.results, "new_tickets": created.new_rows,
                                      "ticket_timeline_added": created.history})
@@ -122,7 +134,8 @@ def ticket_create_batch(spark: SparkSession, location: str) -> DataFrame:
 
 def _agent_creation(spark: SparkSession, location: str):
     agents = read_table(spark, location, "agents")
-    return agents, ops.create_agents(agents, load_requests(spark, location))
+    return agents, ops.create_agents(agents, load_requests(spark, location, "create_agent"),
+                                     _agent_id_mark(spark, location, agents))
 
 
 def agent_create_batch(spark: SparkSession, location: str) -> DataFrame:
@@ -145,13 +158,13 @@ def table_append(spark: SparkSession, location: str) -> DataFrame:
 
 def agent_delete_batch(spark: SparkSession, location: str) -> DataFrame:
     agents = read_table(spark, location, "agents")
-    deletion = ops.delete_agents(agents, load_requests(spark, location))
+    deletion = ops.delete_agents(agents, load_requests(spark, location, "delete_agent"))
     run_dir = new_run_dir(spark, "agent-delete")
     written = write_tables(run_dir, {"results": deletion.results})
     write_tables(run_dir, {
         "agents": agents.join(written["results"].where("deleted").select(F.col("agent_id").alias("id")),
                               "id", "left_anti"),
-        "id_high_water": agents.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id_high_water")),
+        AGENT_ID_MARK: _agent_id_mark(spark, location, agents).withColumnRenamed("_base", "id_high_water"),
         "rejects": written["results"].where(~F.col("deleted")).select("seq", "error"),
     })
     return written["results"]
@@ -159,7 +172,7 @@ def agent_delete_batch(spark: SparkSession, location: str) -> DataFrame:
 
 def carbon_create_batch(spark: SparkSession, location: str) -> DataFrame:
     credits = read_table(spark, location, "carbon_credits")
-    created = ops.create_credits(credits, load_requests(spark, location))
+    created = ops.create_credits(credits, load_requests(spark, location, "create_credit"))
     run_dir = new_run_dir(spark, "carbon-create")
     written = write_tables(run_dir, {"results": created.results, "new_credits": created.new_rows})
     write_tables(run_dir, {"carbon_credits": credits.unionByName(written["new_credits"]),
@@ -169,7 +182,7 @@ def carbon_create_batch(spark: SparkSession, location: str) -> DataFrame:
 
 def carbon_status_batch(spark: SparkSession, location: str) -> DataFrame:
     credits = read_table(spark, location, "carbon_credits")
-    change = ops.set_credit_status(credits, load_requests(spark, location))
+    change = ops.set_credit_status(credits, load_requests(spark, location, "credit_status"))
     run_dir = new_run_dir(spark, "carbon-status")
     written = write_tables(run_dir, {"commands": change.commands, "changes": change.changes})
     write_tables(run_dir, {"carbon_credits": change.credits, "rejects": change.rejects})
@@ -183,13 +196,14 @@ def run_daily_job(spark: SparkSession, location: str, run_dir: str, as_of: str =
                   sender: str | None = ALERT_SENDER) -> dict[str, DataFrame]:
     """Ingest the log, apply every change, write new snapshots and report the dashboard.
 
-    Order: ticket creations, ticket commands (against the stored tickets, so
-    commands naming tickets created in the same log are not found), agent
-    creations then deletions, credit creations then status changes.
+    Ticket commands are checked against the stored tickets, so those naming
+    tickets created in the same log are not found.  Agents and credits created
+    in the log can be deleted or changed by its later requests only.
     """
     tickets, timeline, agents, credits = _read(spark, location, "tickets", "ticket_timeline", "agents",
                                                "carbon_credits")
     requests = ingest_request_log(spark, location, os.path.join(run_dir, "ingest"))["requests"]
+    id_mark = _agent_id_mark(spark, location, agents)
     work = os.path.join(run_dir, "work")
 
     # The four changes below read only the ingested log and the stored tables,
@@ -200,17 +214,18 @@ def run_daily_job(spark: SparkSession, location: str, run_dir: str, as_of: str =
             "results": created.results, "new_tickets": created.new_rows, "history": created.history})
 
     def ticket_commands():
-        commands = ops.ticket_commands(requests, tickets)
-        return write_tables(os.path.join(work, "replay"), {
-            "commands": commands, "changes": ops.ticket_changes(commands),
-            "outbox": ops.manager_alerts(commands, tickets, recipient, sender)})
+        folder = os.path.join(work, "replay")
+        commands = write_table(ops.ticket_commands(requests, tickets), os.path.join(folder, "commands"))
+        return {"commands": commands, **write_tables(folder, {
+            "changes": ops.ticket_changes(commands),
+            "outbox": ops.manager_alerts(commands, tickets, recipient, sender)})}
 
     def agent_changes():
-        new_agents = ops.create_agents(agents, requests)
+        new_agents = ops.create_agents(agents, requests, id_mark)
         step = write_tables(os.path.join(work, "agents"), {"results": new_agents.results,
                                                            "new_agents": new_agents.new_rows})
         grown = agents.unionByName(step["new_agents"])
-        deletion = ops.delete_agents(grown, requests)
+        deletion = ops.delete_agents(grown, requests, step["results"])
         deleted = write_tables(os.path.join(work, "agents-deleted"), {"results": deletion.results})
         return step, grown, deletion, deleted["results"]
 
@@ -218,7 +233,7 @@ def run_daily_job(spark: SparkSession, location: str, run_dir: str, as_of: str =
         new_credits = ops.create_credits(credits, requests)
         step = write_tables(os.path.join(work, "credits"), {"results": new_credits.results,
                                                             "new_credits": new_credits.new_rows})
-        return step, ops.set_credit_status(credits.unionByName(step["new_credits"]), requests)
+        return step, ops.set_credit_status(credits.unionByName(step["new_credits"]), requests, step["results"])
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         runs = [pool.submit(f) for f in (ticket_creations, ticket_commands, agent_changes, credit_changes)]
@@ -243,7 +258,7 @@ def run_daily_job(spark: SparkSession, location: str, run_dir: str, as_of: str =
         "tickets": ops.apply_ticket_changes(tickets_1, step2["changes"]),
         "ticket_timeline": timeline_1.unionByName(_timeline_out(command_history)),
         "agents": deletion.agents,
-        "agents_id_high_water": agents_1.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id_high_water")),
+        AGENT_ID_MARK: numbering.max_id(agents_1.select("id").union(id_mark)).withColumnRenamed("_base", "id_high_water"),
         "carbon_credits": status_change.credits,
         "outbox": step2["outbox"],
         "rejects": rejects,

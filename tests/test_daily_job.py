@@ -12,6 +12,7 @@ from deskline.operators import stats
 from deskline.operators import workflow as ops
 from deskline.plans import requests as request_plans
 from deskline.plans import workflow as jobs
+from deskline.schemas import schema_of
 from deskline.sources.tables import read_table
 
 
@@ -37,7 +38,8 @@ def test_daily_job(spark, data_root, tmp_path):
     assert out["ticket_timeline"].select("id").distinct().count() == out["ticket_timeline"].count()
 
     new_agents = ops.create_agents(agents, log).new_rows.count()
-    deleted = ops.delete_agents(agents.unionByName(ops.create_agents(agents, log).new_rows), log)
+    created_agents = ops.create_agents(agents, log)
+    deleted = ops.delete_agents(agents.unionByName(created_agents.new_rows), log, created_agents.results)
     assert out["agents"].count() == agents.count() + new_agents - deleted.results.where("deleted").count()
     assert out["carbon_credits"].count() == credits.count() + ops.create_credits(credits, log).new_rows.count()
 
@@ -45,3 +47,30 @@ def test_daily_job(spark, data_root, tmp_path):
     want = stats.dashboard(want_tickets, "2027-01-10T00:00:00+00:00").first().asDict(recursive=True)
     assert board == want
     assert out["rejects"].groupBy("seq", "job").count().where(F.col("count") > 1).count() == 0
+
+
+def test_agents_and_credits_follow_the_log(spark, data_root, tmp_path):
+    """Made-up requests: a new agent and a new credit are named before and after their creation."""
+    source, first, second = os.path.join(data_root, "odd"), str(tmp_path / "first"), str(tmp_path / "second")
+    stored = {t: read_table(spark, source, t) for t in ("tickets", "ticket_timeline", "agents", "carbon_credits")}
+    agent, credit = [stored[t].agg(F.max("id")).first()[0] + 1 for t in ("agents", "carbon_credits")]
+    new_agent = ("POST", "/api/agents", None, '{"name": "New", "role": "Field Agent"}')
+    requests = [("DELETE", "/api/agents/:id", agent, None), new_agent, ("DELETE", "/api/agents/:id", agent, None),
+                ("PATCH", "/api/carbon/:id/status", credit, '{"status": "Early"}'),
+                ("POST", "/api/carbon", None, '{"credits_issued": 1.50}')]
+    columns = "seq bigint, ts timestamp, method string, route string, target_id bigint, body string"
+
+    def write_log(folder, rows):
+        log = spark.createDataFrame([(i, None, *row) for i, row in enumerate(rows)], columns)
+        log.select(*schema_of("api_requests").fieldNames()).write.parquet(f"{folder}/api_requests")
+
+    for table, rows in stored.items():
+        rows.write.parquet(f"{first}/{table}")
+    write_log(first, requests)
+    out = jobs.run_daily_job(spark, first, second)
+    assert {(r.seq, r.job) for r in out["rejects"].collect()} == {(0, "agent_delete"), (3, "credit_status")}
+    assert out["agents"].where(F.col("id") == agent).isEmpty()
+    assert out["carbon_credits"].where(F.col("id") == credit).first().status == "Pending"
+
+    write_log(second, [new_agent])
+    assert [r.id for r in jobs.agent_create_batch(spark, second).collect()] == [agent + 1]
