@@ -34,8 +34,11 @@ def drop_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows without an id stay."""
-    groups = ngram_join.join_similar_texts(docs)
+    """The document with the smallest id of each group of near duplicates; rows without an id stay.
+
+    Texts are near duplicates when their five-word shingles agree by 80 in a hundred or more.
+    """
+    groups = ngram_join.join_similar_texts(docs, width=5, percent=80)
     others = groups.where("doc_id <> component_id").select("doc_id").distinct()
     kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
     return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))

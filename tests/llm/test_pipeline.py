@@ -21,3 +21,11 @@ def test_clean_documents_reach_the_classifier_and_one_copy_of_each_stays(spark,
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert kept.count() == kept.select("doc_id").distinct().count() < docs.count()
     assert kept.where("length(text) > 200").count() == kept.where("length(text) > 200").select("text").distinct().count()
+
+
+def test_one_changed_word_in_fifty_makes_a_copy(spark):
+    # Made-up words.  The texts share 41 of 51 five-word shingles (0.804), but 43 of 51 four-word ones (0.843).
+    words = [f"word{i}" for i in range(50)]
+    texts = [" ".join(words), " ".join([*words[:25], "other", *words[26:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()] == [0]
