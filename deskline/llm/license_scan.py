@@ -4,7 +4,7 @@ Each run of three words in a text is joined, by hash, with the places where the
 notices hold it.  A match votes for the diagonal "place in text minus place in
 notice": on one diagonal the notice stands word for word from one start.  Words
 added or left out move the rest to a neighbouring diagonal, so neighbours are
-merged.  A merged span is accepted when it covers enough of its notice.
+merged.  A merged span is accepted when its runs cover enough of the notice's words.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from deskline.session import ship_package
 
 RUN = 3            # words hashed together
 SHIFT = 4          # words by which neighbouring diagonals may differ
-COVERAGE = 0.75    # share of a notice's runs that a span must hold
+COVERAGE = 0.75    # share of a notice's words that a span's runs must cover
 
 # Words are ASCII letters and digits and everything beyond ASCII; A-Z are lower-cased.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -72,10 +72,13 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
               .withColumn("span", F.sum("apart").over(along))
               .groupBy("doc", "notice", "label", "exact", "n_runs", "span")
               .agg(F.array_distinct(F.flatten(F.collect_list("held"))).alias("held"),
-                   F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))
-              .where(F.size("held") >= COVERAGE * F.col("n_runs")))
-    columns = ["doc", "label", "exact", "first_word", "last_word", (F.size("held") / F.col("n_runs")).alias("coverage")]
-    return exact.select(*columns).union(merged.select(*columns))
+                   F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")))
+    # A changed word breaks three runs, but the runs beside it still cover its neighbours.
+    covered = F.array_distinct(F.flatten(F.transform("held", lambda at: F.array(*[at + i for i in range(RUN)]))))
+    merged = (merged.withColumn("coverage", F.size(covered) / (F.col("n_runs") + RUN - 1))
+              .where(F.col("coverage") >= COVERAGE))
+    columns = ["doc", "label", "exact", "first_word", "last_word", "coverage"]
+    return exact.withColumn("coverage", F.lit(1.0)).select(*columns).union(merged.select(*columns))
 
 
 def document_key():

@@ -49,3 +49,14 @@ def test_altered_notices_are_found_and_other_legal_text_is_not(spark):
     }
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts.values())], "doc_id long, text string")
     assert [r.labels for r in scan_licenses(docs).orderBy("doc_id").collect()] == list(texts)
+
+
+def test_every_notice_is_found_with_any_one_word_changed_or_left_out(spark):
+    rows = []
+    for label, notice in NOTICES.items():
+        words = words_of(notice)
+        for i in range(len(words)):
+            rows += [(label, " ".join([*words[:i], "changed", *words[i + 1:]])), (label, " ".join(words[:i] + words[i + 1:]))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.labels.split(",") for r in scan_licenses(docs).collect()}
+    assert [text for i, (label, text) in enumerate(rows) if label not in found[i]] == []
