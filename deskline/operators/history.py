@@ -107,9 +107,10 @@ def first_response_hours(tickets: DataFrame, timeline: DataFrame) -> DataFrame:
                                     F.avg("_hours").alias("avg_first_response_hours")))
 
 
-def weekly_backlog_by_region(history: DataFrame, tickets: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def weekly_backlog_by_region(history: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per customer region and week (ending Sunday), the tickets whose latest status at the week's end is active.
 
+    The weeks are those that end between the history's first and last status event.
     An active interval counts at every Sunday it covers: +1 at the first such
     Sunday and -1 at the first Sunday after it, summed per (region, week)
     and run forward over each region's weeks.  History rows of tickets that
@@ -118,24 +119,26 @@ def weekly_backlog_by_region(history: DataFrame, tickets: DataFrame, first_day:
     """
     regions = tickets.select(F.col("id").alias("ticket_id"), "customer_region")
     active = history.where(F.col("status").isin(*ACTIVE_STATUSES)).join(regions, "ticket_id", "left")
-    lo, hi = F.lit(first_day), F.lit(last_day)
-    start = F.greatest(F.to_date(utc_wall(F.col("valid_from"))), lo)
-    end = F.coalesce(F.date_sub(F.to_date(utc_wall(F.col("valid_to"))), 1), hi)
-    first_sunday = F.next_day(F.date_sub(lo, 1), "Sun")
-    last_sunday = F.date_sub(F.next_day(hi, "Sun"), 7)
 
-    def week_of(day):  # the first Sunday on or after ``day``
-        return F.next_day(F.date_sub(day, 1), "Sun")
+    def week_of(time):  # the first Sunday on or after the UTC day of ``time``
+        return F.next_day(F.date_sub(F.to_date(utc_wall(time)), 1), "Sun")
 
-    spans = (active.select("customer_region", week_of(start).alias("w0"), week_of(F.date_add(end, 1)).alias("w1"))
-             .where((F.col("w0") < F.col("w1")) & (F.col("w0") <= last_sunday)))
+    last_day = F.to_date(utc_wall(F.max("valid_from")))
+    weeks = F.broadcast(history.agg(week_of(F.min("valid_from")).alias("first_sunday"),
+                                    F.date_sub(F.next_day(last_day, "Sun"), 7).alias("last_sunday")))  # one row
+    spans = (active.select("customer_region", week_of(F.col("valid_from")).alias("w0"),
+                           week_of(F.col("valid_to")).alias("w1"))
+             .where(F.col("w1").isNull() | (F.col("w0") < F.col("w1")))
+             .join(weeks, F.col("w0") <= F.col("last_sunday")))
     deltas = (spans.select("customer_region", F.col("w0").alias("week_ending"), F.lit(1).alias("delta"))
-              .unionByName(spans.where(F.col("w1") <= last_sunday)
+              .unionByName(spans.where(F.col("w1") <= F.col("last_sunday"))
                            .select("customer_region", F.col("w1").alias("week_ending"), F.lit(-1).alias("delta")))
               .groupBy("customer_region", "week_ending").agg(F.sum("delta").alias("delta")))
-    grid = (deltas.select("customer_region").distinct()
-            .select("customer_region", F.explode(F.sequence(first_sunday, last_sunday, F.expr("INTERVAL 7 DAYS")))
-                    .alias("week_ending")))
+    # A history of a few days may end no week.
+    sundays = F.when(F.col("first_sunday") <= F.col("last_sunday"),
+                     F.sequence("first_sunday", "last_sunday", F.expr("INTERVAL 7 DAYS")))
+    grid = (deltas.select("customer_region").distinct().crossJoin(weeks)
+            .select("customer_region", F.explode(sundays).alias("week_ending")))
     d = deltas.select(F.col("customer_region").alias("_r"), F.col("week_ending").alias("_w"), "delta")
     joined = grid.join(d, F.col("customer_region").eqNullSafe(F.col("_r")) & (F.col("week_ending") == F.col("_w")),
                        "left").drop("_r", "_w")

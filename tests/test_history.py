@@ -130,3 +130,24 @@ def test_customer_groups_long_chain(spark):
     df = spark.createDataFrame(rows, "id bigint, customer_phone string, serial_number string")
     got = {r["id"]: (r["group_id"], r["group_size"]) for r in customer_groups(df).collect()}
     assert got == {i: (1, n) for i in range(1, n + 1)}
+
+
+def test_weekly_region_backlog_covers_the_whole_history(spark):
+    # Made-up history: one ticket opened in October 2026 and closed in January 2027, one opened and never closed.
+    import datetime as dt
+    from deskline.operators.history import weekly_backlog_by_region
+
+    def at(*day):
+        return dt.datetime(*day, 12, tzinfo=dt.timezone.utc)
+
+    rows = [(1, 1, "Open", at(2026, 10, 20), at(2027, 1, 5)), (2, 1, "Resolved", at(2027, 1, 5), None),
+            (3, 2, "Open", at(2026, 12, 27), None), (4, 3, "Resolved", at(2027, 1, 11), None)]
+    intervals = spark.createDataFrame(
+        rows, "event_id bigint, ticket_id bigint, status string, valid_from timestamp, valid_to timestamp")
+    tickets = spark.createDataFrame([(1, "Coast"), (2, "Coast"), (3, "Rift")], "id bigint, customer_region string")
+    got = {r["week_ending"]: r["open_backlog"] for r in weekly_backlog_by_region(intervals, tickets).collect()}
+    first = dt.date(2026, 10, 25)
+    assert got == {first + dt.timedelta(weeks=i): n for i, n in enumerate([1] * 9 + [2, 2, 1])}
+    assert weekly_backlog_by_region(intervals.where("event_id = 4"), tickets).count() == 0
+    assert weekly_backlog_by_region(intervals.where("event_id = 1"), tickets).count() == 0
+    assert weekly_backlog_by_region(intervals.where("false"), tickets).count() == 0
