@@ -29,8 +29,11 @@ CHI2_MEDIAN_4 = 3.3567
 # Smallest standard deviation of a statistic.  Without it, a source whose
 # documents all have no symbols would reject one with a single symbol.
 LEAST_SPREAD = 0.04
-# Sources with fewer documents of a language are estimated together.
+# Sources with fewer documents of a language are estimated together, and so are
+# languages whose small sources have fewer in all.
 MIN_DOCUMENTS = 50
+# Name of the pool of those languages; the other pools have JSON objects as names.
+REST = "rest"
 # Squared distance beyond which a document is an outlier.  Text statistics have
 # longer tails than a normal distribution, so this is three times the latter's
 # 0.9999 quantile.
@@ -116,8 +119,10 @@ def _factor(moments: DataFrame) -> DataFrame:
 def robust_estimates(docs: DataFrame, steps: int = 3) -> DataFrame:
     """Centre and inverted Cholesky factor of each language and source (one row for each that occurs).
 
-    Languages whose small sources together have fewer than ``MIN_DOCUMENTS``
-    documents get no row: too few to call any of them an outlier.
+    What is left of languages whose small sources together have fewer than
+    ``MIN_DOCUMENTS`` documents is estimated across languages, or from all
+    documents if that is still too few.  Only a table with fewer documents in
+    all gets no rows: nothing in it shows what is usual.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     vectors = (_with_vector(_with_counts(docs.select("text", "lang", "source")))
@@ -127,9 +132,17 @@ def robust_estimates(docs: DataFrame, steps: int = 3) -> DataFrame:
     pools = sizes.select("__group", "__n", F.when(F.col("__n") >= MIN_DOCUMENTS, F.col("__group"))
                          .otherwise(F.to_json(F.struct(F.col("__lang").alias("l")))).alias("__pool"))
     pools = pools.checkpoint()
-    large = pools.groupBy("__pool").agg(F.sum("__n").alias("__n")).where(F.col("__n") >= MIN_DOCUMENTS)
-    pools = pools.drop("__n").join(large.select("__pool"), "__pool", "left_semi").checkpoint()
-    vectors = vectors.join(broadcast_if_small(pools), "__group").select("__pool", *VECTOR)
+    totals = pools.groupBy("__pool").agg(F.sum("__n").alias("__total"))
+    pools = pools.join(totals, "__pool").select("__group", "__n", F.when(
+        F.col("__total") >= MIN_DOCUMENTS, F.col("__pool")).otherwise(REST).alias("__pool")).checkpoint()
+    total, rest = pools.agg(F.sum("__n"), F.sum(F.when(F.col("__pool") == REST, F.col("__n")))).first()
+    pools = pools.drop("__n")
+    members = pools
+    if rest and rest < MIN_DOCUMENTS:
+        members = pools.where(F.col("__pool") != REST)
+        if total >= MIN_DOCUMENTS:
+            members = members.union(pools.select("__group", F.lit(REST)))
+    vectors = vectors.join(broadcast_if_small(members), "__group").select("__pool", *VECTOR)
 
     def quantile(value: Column, share: float) -> Column:
         return F.percentile_approx(value, share, 2000)
@@ -194,8 +207,8 @@ def apply_quality_rules(docs: DataFrame) -> DataFrame:
     ``docs`` has text, lang and source, any of them null; null text counts as
     empty.  Texts under ten words, and texts with over a fifth of their words in
     repeated runs, fail whatever their distance.  The distance is null, and
-    rejects nothing, where too few documents share the language.  Columns named
-    like the results are replaced; every row is kept, repeated ones too.
+    rejects nothing, in a table of fewer than ``MIN_DOCUMENTS`` documents.  Columns
+    named like the results are replaced; every row is kept, repeated ones too.
     """
     estimates = broadcast_if_small(robust_estimates(docs))
     counted = _with_repeats(_with_vector(_with_counts(docs))).withColumn("__group", _group_key())

@@ -44,6 +44,20 @@ def test_outliers_of_a_source_go_and_its_usual_texts_stay(spark):
     judged.unpersist()
 
 
+def test_junk_in_rare_languages_goes_and_their_usual_texts_stay(spark):
+    """Languages of ten documents each are judged together: 300 documents by their own kind, 30 by all documents."""
+    words = F.transform(F.sequence(F.lit(1), 60 + F.col("id") % 90), lambda i: F.conv(F.substring(
+        F.md5(F.concat_ws("-", "id", i)), 1, 9), 16, 36))
+    for rare in (300, 30):
+        lang = F.when(F.col("id") < rare, F.concat(F.lit("rare"), F.floor(F.col("id") / 10))).otherwise("en")
+        prose = spark.range(1000).select(F.col("id").alias("doc_id"), F.lower(F.array_join(words, " ")).alias("text"),
+                                         lang.alias("lang"), F.lit("web").alias("source"))
+        junk = prose.where("doc_id < 3").select((F.col("doc_id") + 10_000).alias("doc_id"), F.regexp_replace(
+            "text", " ", " # ").alias("text"), F.lit("odd tag").alias("lang"), "source")
+        refused = {r.doc_id for r in apply_quality_rules(prose.union(junk)).where("not kept").collect()}
+        assert {10_000, 10_001, 10_002} <= refused and len(refused) <= 5
+
+
 def test_runs_without_python(stored_docs):
     plan = apply_quality_rules(stored_docs).where("kept")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
