@@ -34,14 +34,17 @@ def drop_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows without an id stay.
+    """The document with the smallest id of each group of near duplicates.
 
     Texts are near duplicates when their five-word shingles agree by 80 in a hundred or more.
+    A document is known by its id and text, so that different texts may share an id or have
+    none; those without an id come last.  Repeated rows stay once.
     """
-    groups = ngram_join.join_similar_texts(docs, width=5, percent=80)
-    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn("__key", key)
+    groups = ngram_join.join_similar_texts(keyed.select(F.col("__key").alias("doc_id"), "text"), width=5, percent=80)
+    others = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("__key")).distinct()
+    return keyed.join(others, "__key", "left_anti").dropDuplicates(["__key"]).select(*docs.columns)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,3 +29,12 @@ def test_one_changed_word_in_fifty_makes_a_copy(spark):
     texts = [" ".join(words), " ".join([*words[:25], "other", *words[26:]])]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()] == [0]
+
+
+def test_copies_are_known_by_their_text_where_ids_are_shared_or_missing(spark):
+    # Made-up texts without a word in common.
+    a, b, c = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    rows = [(1, a), (2, a), (2, b), (2, b), (None, a), (None, c), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(1, a), (2, b), (None, c)], key=repr)
