@@ -41,9 +41,9 @@ def similar_documents(spark: SparkSession, location: str) -> DataFrame:
 
 
 def line_token_counts(spark: SparkSession, location: str) -> DataFrame:
-    """Tokens of every line of every document, from one encoding per document."""
+    """Tokens of every line of every document, from one encoding per document; a null text is one empty line."""
     docs = read_corpus_table(spark, location, "documents")
-    lines = docs.select("doc_id", F.split("text", "(?<=\n)").alias("sections"))
+    lines = docs.select("doc_id", F.split(F.coalesce("text", F.lit("")), "(?<=\n)").alias("sections"))
     counted = token_counts.count_section_tokens(lines)
     return counted.select("doc_id", F.posexplode("section_tokens").alias("line", "n_tokens"))
 
