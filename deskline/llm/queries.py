@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskline.llm import byte_bpe, language_id, license_scan, mixing, ngram_join, quality_classifier, quality_rules
-from deskline.llm import token_counts, vector_search
+from deskline.llm import byte_bpe, decontamination, language_id, license_scan, mixing, ngram_join, quality_classifier
+from deskline.llm import quality_rules, token_counts, vector_search
 from deskline.llm.tables import count_words, id_remainder, read_corpus_table
 
 REJECT_BELOW = 0.3   # probability of good quality under which a document is refused
@@ -80,3 +80,12 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
     predicted = language_id.predict_language(docs.drop("lang"), trees)
     return predicted.select("doc_id", (F.coalesce(id_remainder("doc_id", 3), F.lit(0)) == 1).alias("held_out"),
                             "lang_pred", "score")
+
+
+def benchmark_passages(spark: SparkSession, location: str) -> DataFrame:
+    """Words of every document that stand in ten-word passages of the benchmark's items."""
+    docs = read_corpus_table(spark, location, "documents").select("doc_id", "text")
+    found = decontamination.find_test_passages(docs, read_corpus_table(spark, location, "benchmark")).select("doc_id", "found.*")
+    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "spans")
