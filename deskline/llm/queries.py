@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskline.llm import byte_bpe, decontamination, language_id, license_scan, mixing, ngram_join, quality_classifier
-from deskline.llm import quality_rules, token_counts, vector_search
+from deskline.llm import phrase_mining, quality_rules, token_counts, vector_search
 from deskline.llm.tables import count_words, id_remainder, read_corpus_table
 
 REJECT_BELOW = 0.3   # probability of good quality under which a document is refused
@@ -89,3 +89,8 @@ def benchmark_passages(spark: SparkSession, location: str) -> DataFrame:
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "spans")
+
+
+def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stick together most."""
+    return phrase_mining.best_phrases(read_corpus_table(spark, location, "documents"))
