@@ -13,7 +13,7 @@ phrases that were never proposed, which are then counted exactly as well.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from deskline.session import ensure_checkpoint_dir, ship_package
 
 LONGEST = 3                     # words in the longest phrase; three local word numbers fit one 64-bit key
-CHUNK_WORDS = 1 << 20           # words counted together
+CHUNK_WORDS = 1_500_000         # words counted together; with one more piece of text they stay under 1 << WORD_BITS
+PIECE_BYTES = 1_000_000
 WORD_BITS = 21
+BATCH_PHRASES = 100_000         # phrases sent on at a time
 FILTER_BITS = 1 << 28           # most bits of the filter of proposed phrases (32 MB)
 COUNTED = "lang string, phrase string, n long"
 
@@ -67,55 +69,62 @@ def hash_phrases(phrases: list[str], langs: list[str]) -> np.ndarray:
     return np.where([len(p) == 1 for p in parts], first, hash_pairs(first, last))
 
 
-def _chunks(texts: list[bytes]) -> Iterator[tuple[list[bytes], int]]:
-    """Words of all texts in a row with full stops between stretches, and how many words were in the last chunk already."""
-    words, seen = [], 0
+def _chunks(texts: Iterable[bytes]) -> Iterator[tuple[list[bytes], np.ndarray, int]]:
+    """Texts in a row as numbered words: the words, their numbers, and how many of these the last chunk had already.
+
+    Number 0 stands between stretches.
+    """
+    numbers, parts, size, seen = _Numbers({b".": 0}), [], 0, 0
     for text in texts:
         text, start = text.translate(_FOLD), 0
         while start < len(text):
-            end = min((at for at in (text.find(b" ", start + CHUNK_WORDS), text.find(b".", start + CHUNK_WORDS)) if at >= 0),
-                      default=len(text))
-            words += text[start:end].replace(b".", b" . ").split()
-            start = end
-            if len(words) >= CHUNK_WORDS // 2:
-                yield words, seen
-                words = words[1 - LONGEST:]
-                seen = len(words)
-        words.append(b".")
-    yield words, seen
-
-
-def count_phrases(words: list[bytes], seen: int, lang: str, counted: PhraseFilter | None, proposed: PhraseFilter | None,
-                  longest: int = LONGEST) -> Iterator[tuple[list[str], np.ndarray]]:
-    """Phrases that end after the first ``seen`` words, and their numbers.
+            end = min((at for at in (text.find(mark, start + PIECE_BYTES) for mark in (b" ", b".")) if at >= 0), default=len(text))
+            words = text[start:end].replace(b".", b" . ").split()
+            parts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+            size, start = size + len(words), end
+            if size >= CHUNK_WORDS:
+                names, codes = list(numbers), np.concatenate(parts)
+                yield names, codes, seen
+                numbers = _Numbers({b".": 0})
+                parts = [np.array([numbers[names[code]] for code in codes[1 - LONGEST:]], np.int32)]
+                size = seen = len(parts[0])
+        parts.append(np.zeros(1, np.int32))
+        size += 1
+    yield list(numbers), np.concatenate(parts), seen
+
+
+def count_phrases(words: list[bytes], codes: np.ndarray, seen: int, lang: str, counted: PhraseFilter | None,
+                  proposed: PhraseFilter | None, longest: int = LONGEST) -> Iterator[tuple[list[str], np.ndarray]]:
+    """Phrases that end after the first ``seen`` words, and how often they do.
 
     Counts those whose parts are all in ``proposed`` (everything, if None), but
     not those whose parts are all in ``counted``: an earlier pass had them.
     """
-    numbers = _Numbers({b".": 0})
-    codes = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-    names = [w.decode() for w in numbers]
+    names = [w.decode() for w in words]
     seed = xxhash.xxh3_64_intdigest(lang.encode())
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in numbers), np.uint64, len(numbers))
-    every = np.ones(len(numbers), bool)
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
+    every = np.ones(len(words), bool)
     parts_new = every if proposed is None else proposed.holds(hashes)
     parts_old = ~every if counted is None else counted.holds(hashes)
     if counted is None:
-        found = np.bincount(codes[seen:], minlength=len(numbers))
+        found = np.bincount(codes[seen:], minlength=len(words))
         found[0] = 0
         yield [names[i] for i in np.flatnonzero(found)], found[found > 0]
         yield [""], found.sum(keepdims=True)
-    # Starts of phrases whose parts may be counted, and whether an earlier pass counted the phrase.
-    inside = codes > 0
-    new, old = parts_new[codes] & inside, parts_old[codes] & inside
+    # Where phrases start whose parts may be counted, and whether an earlier pass counted the phrase.
+    new, old = parts_new[codes] & (codes > 0), parts_old[codes] & (codes > 0)
     for size in range(2, longest + 1):
         start = np.flatnonzero(new[:-1] & new[1:])
         before = old[start] & old[start + 1]
         fresh = start[~before & (start + size > seen)]
-        key = sum(codes[fresh + i] << WORD_BITS * (size - 1 - i) for i in range(size))
+        key = np.zeros(len(fresh), np.int64)
+        for i in range(size):
+            key = key << WORD_BITS | codes[fresh + i]
         key, n = np.unique(key, return_counts=True)
-        columns = [(key >> WORD_BITS * (size - 1 - i) & (1 << WORD_BITS) - 1).tolist() for i in range(size)]
-        yield [" ".join([names[i] for i in row]) for row in zip(*columns)], n
+        for at in range(0, len(key), BATCH_PHRASES):
+            some = key[at:at + BATCH_PHRASES]
+            columns = [(some >> WORD_BITS * i & (1 << WORD_BITS) - 1).tolist() for i in reversed(range(size))]
+            yield [" ".join([names[i] for i in row]) for row in zip(*columns)], n[at:at + BATCH_PHRASES]
         if size < longest:
             pairs = hash_pairs(hashes[codes[start]], hashes[codes[start + 1]])
             new, old = np.zeros(len(new) - 1, bool), np.zeros(len(new) - 1, bool)
@@ -138,11 +147,11 @@ def _count_pass(docs: DataFrame, counted, proposed, least: int, longest: int = L
         filters = [f and f.value for f in (counted, proposed)]
         for batch in batches:
             by_lang = {}
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                by_lang.setdefault(lang, []).append(text)
-            for lang, texts in by_lang.items():
-                for words, seen in _chunks(texts):
-                    for phrases, n in count_phrases(words, seen, lang, *filters, longest):
+            for row, lang in enumerate(batch["lang"].to_pylist()):
+                by_lang.setdefault(lang, []).append(row)
+            for lang, rows in by_lang.items():
+                for words, codes, seen in _chunks(batch["text"][row].as_py() for row in rows):
+                    for phrases, n in count_phrases(words, codes, seen, lang, *filters, longest):
                         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()),
                                                           pa.array(n, pa.int64())], ["lang", "phrase", "n"])
 
@@ -172,7 +181,7 @@ def _words_in(phrase) -> Column:
     return F.size(F.split(phrase, " "))
 
 
-def mine_phrases(docs: DataFrame, least: int = 10, sample: float = 0.2, most_bits: int = FILTER_BITS) -> DataFrame:
+def mine_phrases(docs: DataFrame, least: int = 10, sample: float = 0.05, most_bits: int = FILTER_BITS) -> DataFrame:
     """(lang, phrase, n) of every phrase of one to three words found ``least`` times or more in its language.
 
     ``docs`` has text and lang.  A-Z are lower-cased, texts are cut into

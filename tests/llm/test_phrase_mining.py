@@ -72,11 +72,12 @@ def test_counts_do_not_depend_on_the_sample(mixed_docs, sample, most_bits):
 def test_phrases_across_the_chunks_of_a_long_text(spark, monkeypatch):
     from deskline.llm import phrase_mining
     monkeypatch.setattr(phrase_mining, "CHUNK_WORDS", 40)
+    monkeypatch.setattr(phrase_mining, "PIECE_BYTES", 30)
     draw = random.Random(8)
     texts = [" ".join(draw.choices(["a", "b", "c", "d."], k=500)).encode() for _ in range(3)]
     found = Counter()
-    for words, seen in phrase_mining._chunks(texts):
-        for phrases, n in phrase_mining.count_phrases(words, seen, "en", None, None):
+    for chunk in phrase_mining._chunks(texts):
+        for phrases, n in phrase_mining.count_phrases(*chunk, "en", None, None):
             found.update(dict(zip(phrases, n.tolist())))
     counts, totals = count_plainly([(t.decode(), "en") for t in texts])
     assert found == counts["en"] + Counter({"": totals["en"]})
