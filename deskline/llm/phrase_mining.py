@@ -5,10 +5,12 @@ every proposed phrase and the negative border: phrases that were not proposed
 although all their parts were.  Where the border holds a frequent phrase, the
 proposal was too small: it is expanded, and another pass counts what the larger
 one adds, until nothing frequent is left outside.  The sample steers only the
-cost; the result is exact.
+cost, never the result.
 
-Proposals reach the tasks as a bit filter of bounded size.  A filter takes some
-phrases that were never proposed, which are then counted exactly as well.
+These passes know phrases by a 64-bit hash.  Two phrases with one hash would be
+counted as one, so no frequent phrase is missed; the last pass counts the
+phrases that seem frequent by their words, which gives exact numbers.  Tasks get
+sets of hashes as bit filters of bounded size, which may take others as well.
 """
 
 from __future__ import annotations
@@ -20,18 +22,17 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskline.session import ensure_checkpoint_dir, ship_package
 
 LONGEST = 3                     # words in the longest phrase; three local word numbers fit one 64-bit key
-CHUNK_WORDS = 1_500_000         # words counted together; with one more piece of text they stay under 1 << WORD_BITS
+CHUNK_WORDS = 1_000_000         # words counted together; with one more piece of text they stay under 1 << WORD_BITS
 PIECE_BYTES = 1_000_000
 WORD_BITS = 21
 BATCH_PHRASES = 100_000         # phrases sent on at a time
-FILTER_BITS = 1 << 28           # most bits of the filter of proposed phrases (32 MB)
-COUNTED = "lang string, phrase string, n long"
+FILTER_BITS = 1 << 28           # most bits of a filter (32 MB)
 
 # A-Z are lower-cased; what ends a stretch of words becomes a full stop.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else 46 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
@@ -44,29 +45,27 @@ class PhraseFilter:
 
     bits: np.ndarray  # 64-bit words, a power of two of them
 
-    def holds(self, hashes: np.ndarray) -> np.ndarray:
-        first, second = (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63)) for at in bit_places(hashes, 64 * len(self.bits)))
-        return (first & second & np.uint64(1)).astype(bool)
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        last = np.uint64(64 * len(self.bits) - 1)
+        both = np.ones(len(keys), np.uint64)
+        for shift in (2, 34):
+            at = keys >> np.uint64(shift) & last
+            both &= self.bits[at >> np.uint64(6)] >> (at & np.uint64(63))
+        return both.astype(bool)
 
 
-def bit_places(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The two bits of each phrase in a filter of ``size`` bits."""
-    last = np.uint64(size - 1)
-    return hashes & last, hashes >> np.uint64(32) & last
-
-
-def hash_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = (first * _ODD ^ second) * _ODD
-    return mixed ^ mixed >> np.uint64(29)
+def filter_of(keys: DataFrame, size: int) -> PhraseFilter:
+    """The filter of all values of ``key``, with ``size`` bits, whatever their number."""
+    places = keys.select(F.explode(F.array(*[F.shiftrightunsigned("key", shift).bitwiseAND(F.lit(size - 1)) for shift in (2, 34)])).alias("at"))
+    words = places.groupBy(F.shiftright("at", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(at & 63 as int)))").alias("mask")).toArrow()
+    bits = np.zeros(size // 64, np.uint64)
+    bits[words["word"].to_numpy()] = words["mask"].to_numpy().view(np.uint64)
+    return PhraseFilter(bits)
 
 
-def hash_phrases(phrases: list[str], langs: list[str]) -> np.ndarray:
-    """Hashes of phrases of one or two words in a language."""
-    parts = [phrase.encode().split(b" ") for phrase in phrases]
-    seeds = [xxhash.xxh3_64_intdigest(lang.encode()) for lang in langs]
-    first, last = (np.fromiter((xxhash.xxh3_64_intdigest(p[at], s) for p, s in zip(parts, seeds)), np.uint64, len(parts))
-                   for at in (0, -1))
-    return np.where([len(p) == 1 for p in parts], first, hash_pairs(first, last))
+def _sized(keys: np.ndarray, size: int) -> np.ndarray:
+    """Keys that tell a phrase's number of words by their last two bits."""
+    return keys & ~np.uint64(3) | np.uint64(size)
 
 
 def _chunks(texts: Iterable[bytes]) -> Iterator[tuple[list[bytes], np.ndarray, int]]:
@@ -93,43 +92,41 @@ def _chunks(texts: Iterable[bytes]) -> Iterator[tuple[list[bytes], np.ndarray, i
     yield list(numbers), np.concatenate(parts), seen
 
 
-def count_phrases(words: list[bytes], codes: np.ndarray, seen: int, lang: str, counted: PhraseFilter | None,
-                  proposed: PhraseFilter | None, longest: int = LONGEST) -> Iterator[tuple[list[str], np.ndarray]]:
-    """Phrases that end after the first ``seen`` words, and how often they do.
+def walk_phrases(words: list[bytes], codes: np.ndarray, seen: int, lang: str, counted: PhraseFilter | None,
+                 proposed: PhraseFilter | None, longest: int = LONGEST) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(number of words, places, keys) of phrases whose parts are all in ``proposed``, or of all if that is None.
 
-    Counts those whose parts are all in ``proposed`` (everything, if None), but
-    not those whose parts are all in ``counted``: an earlier pass had them.
+    Leaves out phrases that end within the first ``seen`` words, and those whose
+    parts are all in ``counted``: an earlier pass had them.
     """
-    names = [w.decode() for w in words]
     seed = xxhash.xxh3_64_intdigest(lang.encode())
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
-    every = np.ones(len(words), bool)
-    parts_new = every if proposed is None else proposed.holds(hashes)
-    parts_old = ~every if counted is None else counted.holds(hashes)
-    if counted is None:
-        found = np.bincount(codes[seen:], minlength=len(words))
-        found[0] = 0
-        yield [names[i] for i in np.flatnonzero(found)], found[found > 0]
-        yield [""], found.sum(keepdims=True)
-    # Where phrases start whose parts may be counted, and whether an earlier pass counted the phrase.
-    new, old = parts_new[codes] & (codes > 0), parts_old[codes] & (codes > 0)
-    for size in range(2, longest + 1):
-        start = np.flatnonzero(new[:-1] & new[1:])
-        before = old[start] & old[start + 1]
-        fresh = start[~before & (start + size > seen)]
-        key = np.zeros(len(fresh), np.int64)
-        for i in range(size):
-            key = key << WORD_BITS | codes[fresh + i]
-        key, n = np.unique(key, return_counts=True)
-        for at in range(0, len(key), BATCH_PHRASES):
-            some = key[at:at + BATCH_PHRASES]
-            columns = [(some >> WORD_BITS * i & (1 << WORD_BITS) - 1).tolist() for i in reversed(range(size))]
-            yield [" ".join([names[i] for i in row]) for row in zip(*columns)], n[at:at + BATCH_PHRASES]
-        if size < longest:
-            pairs = hash_pairs(hashes[codes[start]], hashes[codes[start + 1]])
-            new, old = np.zeros(len(new) - 1, bool), np.zeros(len(new) - 1, bool)
-            new[start] = True if proposed is None else proposed.holds(pairs)
-            old[start] = False if counted is None else before & counted.holds(pairs)
+    places = np.flatnonzero(codes)
+    keys, old = _sized(hashes, 1)[codes[places]], np.full(len(places), counted is not None)
+    for size in range(1, longest + 1):
+        fresh = ~old & (places + size > seen)
+        yield size, places[fresh], keys[fresh]
+        if proposed is not None:
+            inside = proposed.holds(keys)
+            places, keys, old = places[inside], keys[inside], old[inside]
+        if counted is not None:
+            old = old & counted.holds(keys)
+        # Two phrases in a row that start one word apart are the parts of a longer one.
+        first = np.flatnonzero(np.diff(places) == 1)
+        mixed = (keys[first] * _ODD ^ keys[first + 1]) * _ODD
+        places, keys, old = places[first], _sized(mixed ^ mixed >> np.uint64(29), size + 1), old[first] & old[first + 1]
+
+
+def name_phrases(words: list[bytes], codes: np.ndarray, size: int, places: np.ndarray) -> Iterator[tuple[list[str], np.ndarray]]:
+    """The distinct phrases of ``size`` words at ``places``, and how often each stands there."""
+    key = np.zeros(len(places), np.int64)
+    for i in range(size):
+        key = key << WORD_BITS | codes[places + i]
+    key, n = np.unique(key, return_counts=True)
+    for at in range(0, len(key), BATCH_PHRASES):
+        some = key[at:at + BATCH_PHRASES]
+        columns = [(some >> WORD_BITS * i & (1 << WORD_BITS) - 1).tolist() for i in reversed(range(size))]
+        yield [b" ".join([words[i] for i in row]).decode() for row in zip(*columns)], n[at:at + BATCH_PHRASES]
 
 
 class _Numbers(dict):
@@ -140,45 +137,44 @@ class _Numbers(dict):
         return number
 
 
-def _count_pass(docs: DataFrame, counted, proposed, least: int, longest: int = LONGEST) -> DataFrame:
-    """(lang, phrase, n) of phrases found ``least`` times or more; the empty phrase stands for all words."""
+def _language_chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes], np.ndarray, int]]:
+    by_lang = {}
+    for row, lang in enumerate(batch["lang"].to_pylist()):
+        by_lang.setdefault(lang, []).append(row)
+    for lang, rows in by_lang.items():
+        for chunk in _chunks(batch["text"][row].as_py() for row in rows):
+            yield lang, *chunk
+
+
+def _count_keys(docs: DataFrame, counted, proposed, least: int, longest: int = LONGEST) -> DataFrame:
+    """(key, n) of phrases found ``least`` times or more, by the keys of :func:`walk_phrases`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filters = [f and f.value for f in (counted, proposed)]
         for batch in batches:
-            by_lang = {}
-            for row, lang in enumerate(batch["lang"].to_pylist()):
-                by_lang.setdefault(lang, []).append(row)
-            for lang, rows in by_lang.items():
-                for words, codes, seen in _chunks(batch["text"][row].as_py() for row in rows):
-                    for phrases, n in count_phrases(words, codes, seen, lang, *filters, longest):
-                        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()),
-                                                          pa.array(n, pa.int64())], ["lang", "phrase", "n"])
+            for lang, words, codes, seen in _language_chunks(batch):
+                for _, _, keys in walk_phrases(words, codes, seen, lang, *filters, longest):
+                    keys, n = np.unique(keys, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    found = docs.mapInArrow(count, COUNTED).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return found.where((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint()
+    found = docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return found.where(F.col("n") >= least).checkpoint()
 
 
-def _filter_of(phrases: DataFrame, size: int) -> PhraseFilter:
-    """The filter of phrases of one or two words, with ``size`` bits; the tasks work the bits out."""
+def _count_named(docs: DataFrame, frequent) -> DataFrame:
+    """(lang, phrase, n) of phrases whose key is in ``frequent``; the empty phrase stands for all words."""
 
-    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = hash_phrases(batch["phrase"].to_pylist(), batch["lang"].to_pylist())
-            bits = np.unique(np.concatenate(bit_places(hashes, size)))
-            word, first = np.unique(bits >> np.uint64(6), return_index=True)
-            masks = np.bitwise_or.reduceat(np.uint64(1) << (bits & np.uint64(63)), first) if len(bits) else bits
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(masks.view(np.int64))], ["word", "mask"])
-
-    found = (phrases.select("lang", "phrase").mapInArrow(set_bits, "word long, mask long")
-             .groupBy("word").agg(F.bit_or("mask").alias("mask")).toArrow())
-    bits = np.zeros(size // 64, np.uint64)
-    bits[found["word"].to_numpy()] = found["mask"].to_numpy().view(np.uint64)
-    return PhraseFilter(bits)
+            for lang, words, codes, seen in _language_chunks(batch):
+                named = [([""], np.count_nonzero(codes[seen:], keepdims=True))]
+                for size, places, keys in walk_phrases(words, codes, seen, lang, None, frequent.value):
+                    named.extend(name_phrases(words, codes, size, places[frequent.value.holds(keys)]))
+                for phrases, n in named:
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()),
+                                                      pa.array(n, pa.int64())], ["lang", "phrase", "n"])
 
-
-def _words_in(phrase) -> Column:
-    return F.size(F.split(phrase, " "))
+    return docs.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def mine_phrases(docs: DataFrame, least: int = 10, sample: float = 0.05, most_bits: int = FILTER_BITS) -> DataFrame:
@@ -193,24 +189,24 @@ def mine_phrases(docs: DataFrame, least: int = 10, sample: float = 0.05, most_bi
     spark = docs.sparkSession
     ship_package(spark)
     ensure_checkpoint_dir(spark)
+    send = spark.sparkContext.broadcast
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    likely = max(2, int(0.75 * sample * least))
-    seen = _count_pass(docs.sample(sample, seed=7), None, None, likely, longest=2).where("phrase <> ''")
-    size = min(most_bits, 1 << max(16, (16 * seen.count()).bit_length()))
-    counted, proposed, passes = None, _filter_of(seen, size), []
+
+    def bits_for(count: int) -> int:
+        return min(most_bits, 1 << max(16, (16 * count).bit_length()))
+
+    likely = _count_keys(docs.sample(sample, seed=7), None, None, max(2, int(0.75 * sample * least)), longest=LONGEST - 1)
+    size = bits_for(likely.count())
+    counted, proposed, passes = None, filter_of(likely, size), []
     while True:
-        sent = [f and spark.sparkContext.broadcast(f) for f in (counted, proposed)]
-        passes.append(_count_pass(docs, *sent, least))
-        holds = F.arrow_udf(lambda phrases, langs: pa.array(sent[1].value.holds(hash_phrases(phrases.to_pylist(), langs.to_pylist()))),
-                            "boolean")
-        missed = passes[-1].where(F.col("phrase") != "").where(_words_in("phrase") < LONGEST).where(~holds("phrase", "lang"))
-        larger = PhraseFilter(proposed.bits | _filter_of(missed, size).bits)
-        for old in sent:
-            if old:
-                old.unpersist()
+        passes.append(_count_keys(docs, counted and send(counted), send(proposed), least))
+        larger = PhraseFilter(proposed.bits | filter_of(passes[-1].where(f"key & 3 < {LONGEST}"), size).bits)
         if (larger.bits == proposed.bits).all():
-            return reduce(DataFrame.union, passes)
+            break
         counted, proposed = proposed, larger
+    frequent = reduce(DataFrame.union, passes)
+    named = _count_named(docs, send(filter_of(frequent, bits_for(frequent.count()))))
+    return named.where((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint()
 
 
 def score_phrases(mined: DataFrame) -> DataFrame:
