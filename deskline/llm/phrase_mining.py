@@ -8,8 +8,9 @@ one adds, until nothing frequent is left outside.  The sample steers only the
 cost, never the result.
 
 These passes know phrases by a 64-bit hash.  Two phrases with one hash would be
-counted as one, so no frequent phrase is missed; the last pass counts the
-phrases that seem frequent by their words, which gives exact numbers.  Tasks get
+counted as one, so no frequent phrase is missed; the last pass counts by their
+words what seems frequent and what is left of the border, which gives exact
+numbers.  Tasks get
 sets of hashes as bit filters of bounded size, which may take others as well.
 """
 
@@ -93,19 +94,19 @@ def _chunks(texts: Iterable[bytes]) -> Iterator[tuple[list[bytes], np.ndarray, i
 
 
 def walk_phrases(words: list[bytes], codes: np.ndarray, seen: int, lang: str, counted: PhraseFilter | None,
-                 proposed: PhraseFilter | None, longest: int = LONGEST) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(number of words, places, keys) of phrases whose parts are all in ``proposed``, or of all if that is None.
+                 proposed: PhraseFilter | None, longest: int = LONGEST) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(number of words, places, keys, old) of phrases whose parts are all in ``proposed``, or of all if that is None.
 
-    Leaves out phrases that end within the first ``seen`` words, and those whose
-    parts are all in ``counted``: an earlier pass had them.
+    Leaves out phrases that end within the first ``seen`` words.  Those whose
+    parts are all in ``counted`` are old: an earlier pass counted them.
     """
     seed = xxhash.xxh3_64_intdigest(lang.encode())
     hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in words), np.uint64, len(words))
     places = np.flatnonzero(codes)
     keys, old = _sized(hashes, 1)[codes[places]], np.full(len(places), counted is not None)
     for size in range(1, longest + 1):
-        fresh = ~old & (places + size > seen)
-        yield size, places[fresh], keys[fresh]
+        here = places + size > seen
+        yield size, places[here], keys[here], old[here]
         if proposed is not None:
             inside = proposed.holds(keys)
             places, keys, old = places[inside], keys[inside], old[inside]
@@ -153,23 +154,26 @@ def _count_keys(docs: DataFrame, counted, proposed, least: int, longest: int = L
         filters = [f and f.value for f in (counted, proposed)]
         for batch in batches:
             for lang, words, codes, seen in _language_chunks(batch):
-                for _, _, keys in walk_phrases(words, codes, seen, lang, *filters, longest):
-                    keys, n = np.unique(keys, return_counts=True)
+                for _, _, keys, old in walk_phrases(words, codes, seen, lang, *filters, longest):
+                    keys, n = np.unique(keys[~old], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
     found = docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     return found.where(F.col("n") >= least).checkpoint()
 
 
-def _count_named(docs: DataFrame, frequent) -> DataFrame:
-    """(lang, phrase, n) of phrases whose key is in ``frequent``; the empty phrase stands for all words."""
+def _count_named(docs: DataFrame, counted, frequent) -> DataFrame:
+    """(lang, phrase, n) of phrases whose key is in ``frequent``, and of those that no earlier pass counted.
+
+    The empty phrase stands for all words.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, words, codes, seen in _language_chunks(batch):
                 named = [([""], np.count_nonzero(codes[seen:], keepdims=True))]
-                for size, places, keys in walk_phrases(words, codes, seen, lang, None, frequent.value):
-                    named.extend(name_phrases(words, codes, size, places[frequent.value.holds(keys)]))
+                for size, places, keys, old in walk_phrases(words, codes, seen, lang, counted.value, frequent.value):
+                    named.extend(name_phrases(words, codes, size, places[~old | frequent.value.holds(keys)]))
                 for phrases, n in named:
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()),
                                                       pa.array(n, pa.int64())], ["lang", "phrase", "n"])
@@ -200,24 +204,23 @@ def mine_phrases(docs: DataFrame, least: int = 10, sample: float = 0.05, most_bi
     counted, proposed, passes = None, filter_of(likely, size), []
     while True:
         passes.append(_count_keys(docs, counted and send(counted), send(proposed), least))
-        larger = PhraseFilter(proposed.bits | filter_of(passes[-1].where(f"key & 3 < {LONGEST}"), size).bits)
+        # Only phrases of the greatest length are left when no shorter ones but the next to it were missed.
+        larger = PhraseFilter(proposed.bits | filter_of(passes[-1].where(f"key & 3 < {LONGEST - 1}"), size).bits)
         if (larger.bits == proposed.bits).all():
             break
-        counted, proposed = proposed, larger
+        counted, proposed = proposed, PhraseFilter(larger.bits | filter_of(passes[-1].where(f"key & 3 < {LONGEST}"), size).bits)
     frequent = reduce(DataFrame.union, passes)
-    named = _count_named(docs, send(filter_of(frequent, bits_for(frequent.count()))))
+    named = _count_named(docs, send(proposed), send(filter_of(frequent, bits_for(frequent.count()))))
     return named.where((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint()
 
 
 def score_phrases(mined: DataFrame) -> DataFrame:
-    """(lang, phrase, a, l, r, n, score) of mined phrases of two words or more.
+    """(lang, phrase, a, l, r, score) of mined phrases of two words or more.
 
     Cut in two, a phrase found a times has parts found l and r times, and scores
     floor(1000000 * a * a / (l * r)); the cut with the lowest score counts, the
-    first one of equals.  ``n`` is the language's number of words.  A phrase is
-    left out when half of its occurrences or more stand in one longer phrase.
+    first one of equals.  A phrase is left out when half of its occurrences or more stand in one longer phrase.
     """
-    total = mined.where("phrase = ''").select("lang", F.col("n").alias("total"))
     phrases = mined.where("phrase <> ''").withColumn("words", F.split("phrase", " "))
     longer = phrases.where(F.size("words") > 1)
 
@@ -239,12 +242,16 @@ def score_phrases(mined: DataFrame) -> DataFrame:
     holders = (longer.where(F.size("words") > 2).select("lang", F.col("phrase").alias("holder"), "n", F.explode(inner).alias("phrase"))
                .where("phrase <> holder").groupBy("lang", "phrase").agg(F.max("n").alias("held")))
     kept = scored.join(holders, ["lang", "phrase"], "left").where("held is null or 100 * held < 50 * a")
-    return kept.join(total, "lang").select(
-        "lang", "phrase", "a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score")
+    return kept.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
 
 
 def best_phrases(docs: DataFrame, most: int = 2000, least: int = 10) -> DataFrame:
-    """The ``most`` best phrases of each language with their rank, by score, then number, then the phrase itself."""
+    """The ``most`` best phrases of each language with their rank, by score, then number, then the phrase itself.
+
+    ``n`` is the language's number of words.
+    """
+    mined = mine_phrases(docs, least)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = score_phrases(mine_phrases(docs, least)).withColumn("rank", F.row_number().over(order).cast("bigint"))
-    return ranked.where(F.col("rank") <= most).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    best = score_phrases(mined).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return best.join(mined.where("phrase = ''").select("lang", "n"), "lang").select(
+        "lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")

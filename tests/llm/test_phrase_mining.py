@@ -77,7 +77,7 @@ def test_phrases_across_the_chunks_of_a_long_text(spark, monkeypatch):
     texts = [" ".join(draw.choices(["a", "b", "c", "d."], k=500)).encode() for _ in range(3)]
     found = Counter()
     for chunk in phrase_mining._chunks(texts):
-        for size, places, _ in phrase_mining.walk_phrases(*chunk, "en", None, None):
+        for size, places, _, _ in phrase_mining.walk_phrases(*chunk, "en", None, None):
             for phrases, n in phrase_mining.name_phrases(*chunk[:2], size, places):
                 found.update(dict(zip(phrases, n.tolist())))
     counts, _ = count_plainly([(t.decode(), "en") for t in texts])
