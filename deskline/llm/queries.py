@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskline.llm import byte_bpe, decontamination, language_id, license_scan, mixing, ngram_join, quality_classifier
-from deskline.llm import phrase_mining, quality_rules, token_counts, vector_search
+from deskline.llm import phrase_mining, quality_rules, spelling_variants, token_counts, vector_search
 from deskline.llm.tables import count_words, id_remainder, read_corpus_table
 
 REJECT_BELOW = 0.3   # probability of good quality under which a document is refused
@@ -94,3 +94,8 @@ def benchmark_passages(spark: SparkSession, location: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
     """The 2000 phrases of each language whose words stick together most."""
     return phrase_mining.best_phrases(read_corpus_table(spark, location, "documents"))
+
+
+def spelling_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Words of all documents with their more frequent spellings; one run of letters in 199 has lost a letter first."""
+    return spelling_variants.group_variants(spelling_variants.count_spellings(read_corpus_table(spark, location, "documents"), one_in=199))
