@@ -29,7 +29,8 @@ from deskline.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NEVER = 1 << 40          # later than any merge
-KEPT_MATCHES = 50_000   # encodings a worker remembers before it starts afresh
+KEPT_MATCHES = 200_000  # encodings a worker remembers before it drops those not used for as long
+LONG_MATCH = 64         # longer matches are hardly met twice and not remembered
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -136,8 +137,6 @@ class BytePairCodec:
 
     def encode_packed(self, text: str) -> bytes:
         """Token ids of a text as little-endian unsigned 32-bit integers."""
-        if len(self._known) > KEPT_MATCHES:
-            self._known.clear()
         return b"".join(map(self._known.__getitem__, self._split(text)))
 
     def encode(self, text: str) -> list[int]:
@@ -148,14 +147,25 @@ class BytePairCodec:
 
 
 class _Matches(dict):
-    """Packed encodings by match, worked out when first asked for."""
+    """Packed encodings by match, worked out when first asked for.
+
+    Once it holds KEPT_MATCHES they become the older ones, which stay as long
+    again; those in use by then have moved back.
+    """
 
     def __init__(self, codec: BytePairCodec):
-        self.codec = codec
+        self.codec, self.older = codec, {}
 
     def __missing__(self, match: str) -> bytes:
-        ids = self.codec.encode_match(match.encode())
-        packed = self[match] = struct.pack(f"<{len(ids)}I", *ids)
+        packed = self.older.get(match)
+        if packed is None:
+            ids = self.codec.encode_match(match.encode())
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(match) <= LONG_MATCH:
+            if len(self) >= KEPT_MATCHES:
+                self.older = dict(self)
+                self.clear()
+            self[match] = packed
         return packed
 
 
@@ -201,13 +211,14 @@ def load_codec(path: str, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
     return BytePairCodec(read_ranks(path), pattern)
 
 
-def encode_texts(docs: DataFrame, ranks_path: str | None = None, text: str = "text",
-                 ids: str = "token_ids", n_tokens: str = "n_tokens") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str | None = None, text: str = "text", ids: str = "token_ids",
+                 n_tokens: str = "n_tokens", decoded: str | None = None) -> DataFrame:
     """Add the packed token ids of every whole text and their number.
 
     Ids are packed as little-endian unsigned 32-bit integers.  Null and empty
-    texts have no tokens (an empty value, not null).  Columns already named
-    ``ids`` or ``n_tokens`` are replaced; every row is kept, repeated ones too.
+    texts have no tokens (an empty value, not null).  With ``decoded``, a column
+    of that name holds the bytes that the ids stand for.  Columns already named
+    so are replaced; every row is kept, repeated ones too.
     The rank table (under 1 MB) is read once and sent to the workers.
     """
     spark = docs.sparkSession
@@ -218,8 +229,18 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None, text: str = "te
     def encode(texts: pa.Array) -> pa.Array:
         return pa.array([codec.value.encode_packed(t.as_py() or "") for t in texts], pa.binary())
 
-    return (docs.withColumn(ids, encode(F.col(text)))
-            .withColumn(n_tokens, (F.octet_length(ids) / 4).cast("bigint")))
+    @F.arrow_udf("ids binary, decoded binary")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        packed = encode.func(texts)
+        back = pa.array([codec.value.decode_packed(p.as_py()) for p in packed], pa.binary())
+        return pa.StructArray.from_arrays([packed, back], ["ids", "decoded"])
+
+    if decoded is None:
+        encoded = docs.withColumn(ids, encode(F.col(text)))
+    else:
+        both = docs.withColumn("__both", encode_and_decode(F.col(text)))
+        encoded = both.withColumns({ids: F.col("__both.ids"), decoded: F.col("__both.decoded")}).drop("__both")
+    return encoded.withColumn(n_tokens, (F.octet_length(ids) / 4).cast("bigint"))
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str | None = None, ids: str = "token_ids",

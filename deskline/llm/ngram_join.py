@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +39,13 @@ BUCKETS, FINE_BUCKETS, LONG_SET = 128, 1024, 2_000
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 
 
-def shingles(text: str | None, width: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(text: bytes | None, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct hashes of a text's word shingles, and the letters in each.
 
     A-Z are lower-cased and words are split at ASCII white space.  A text with
     fewer than ``width`` words is one shingle; one without words has none.
     """
-    words = (text or "").encode("utf-8", "replace").lower().split() if isinstance(text, str) else []
+    words = (text or b"").lower().split()
     if not words:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     if len(words) < width:
@@ -81,14 +82,16 @@ def bucket_counts(found: np.ndarray) -> bytes:
 def _frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """Shingles that several texts of a batch share, the most frequent ones first; a bounded number."""
 
-    def count_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t, width)[0] for t in batch["text"]]
-            found, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0), np.empty(0))
-            often = n >= FREQUENT_IN_BATCH
-            yield pd.DataFrame({"shingle": found[often].astype(np.uint64).view(np.int64), "n": n[often]})
-
-    top = (docs.select("text").mapInPandas(count_batches, "shingle long, n long").groupBy("shingle")
+            found = np.concatenate([np.empty(0, np.uint64), *(shingles(t.as_py(), width)[0] for t in batch["text"])])
+            # A quarter at a time, so that sorting needs less room.
+            for quarter in range(4):
+                values, n = np.unique(found[found >> np.uint64(62) == quarter], return_counts=True)
+                often = n >= FREQUENT_IN_BATCH
+                yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+
+    top = (docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(count_batches, "shingle long, n long").groupBy("shingle")
            .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(RANKED_SHINGLES))
     return np.sort(top.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
@@ -97,7 +100,7 @@ def _sketch_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per row of ``docs``: set size, the set's class (node), its rarest shingles, and its bucket counts."""
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, width))
 
-    def sketch(text: str | None) -> tuple:
+    def sketch(text: bytes | None) -> tuple:
         found, letters = shingles(text, width)
         size = len(found)
         if not size:
@@ -109,11 +112,14 @@ def _sketch_texts(docs: DataFrame, width: int, percent: int) -> DataFrame:
         rarest = np.lexsort((found, -letters, often))[:size - -(-percent * size // 100) + 1]
         return size, class_of(found), found[rarest].view(np.int64), bucket_counts(found)
 
-    @F.pandas_udf("size long, node long, rarest array<long>, counts binary")
-    def sketches(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([sketch(t) for t in texts], columns=["size", "node", "rarest", "counts"])
+    kind = pa.struct([("size", pa.int64()), ("node", pa.int64()), ("rarest", pa.list_(pa.int64())), ("counts", pa.binary())])
+
+    @F.arrow_udf("size long, node long, rarest array<long>, counts binary")
+    def sketches(texts: pa.Array) -> pa.Array:
+        columns = zip(*(sketch(t.as_py()) for t in texts))
+        return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind)], fields=list(kind)) if len(texts) else pa.array([], kind)
 
-    return docs.select("doc_id", sketches("text").alias("s")).select("doc_id", "s.*")
+    return docs.select("doc_id", sketches(F.col("text").cast("binary")).alias("s")).select("doc_id", "s.*")
 
 
 def _connect_lists(percent: int):
@@ -257,13 +263,16 @@ def join_similar_texts(docs: DataFrame, width: int = 4, percent: int = 85, large
     members = (blocks.join(sizes, "component").join(classes.select("node", "doc_id"), "node")
                .select("node", "doc_id", F.col("component").alias("block"), "block_size").checkpoint())
 
-    @F.pandas_udf("shingles array<long>, found_node long")
-    def full_sets(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingles(t, width)[0] for t in texts]
-        return pd.DataFrame({"shingles": [s.view(np.int64) for s in sets], "found_node": [class_of(s) for s in sets]})
+    @F.arrow_udf("shingles array<long>, found_node long")
+    def full_sets(texts: pa.Array) -> pa.Array:
+        sets = [shingles(t.as_py(), width)[0] for t in texts]
+        nodes, ends = pa.array([class_of(s) for s in sets], pa.int64()), np.cumsum([0, *map(len, sets)])
+        values = np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)), nodes],
+                                          ["shingles", "found_node"])
 
     # A bounded list of members goes to the texts; a longer one is joined by shuffling.
-    sets = (docs.join(broadcast_if_small(members, 500_000), "doc_id").withColumn("s", full_sets("text"))
+    sets = (docs.join(broadcast_if_small(members, 500_000), "doc_id").withColumn("s", full_sets(F.col("text").cast("binary")))
             .select("node", "block", "block_size", "s.*").where("node = found_node").drop("found_node").checkpoint())
     groups = connected_components(_search_blocks(sets, percent, largest_block))
     named = classes.select("node", "doc_id").join(groups, "node", "left").withColumn("component",

@@ -24,9 +24,8 @@ def license_report(spark: SparkSession, location: str) -> DataFrame:
 def token_digests(spark: SparkSession, location: str) -> DataFrame:
     """Token ids of every document, decoded again: the digests show an exact round trip."""
     docs = read_corpus_table(spark, location, "documents").select("doc_id", "text")
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs).drop("text"))
-    return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    return byte_bpe.encode_texts(docs, decoded="decoded").select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def embedding_neighbours(spark: SparkSession, location: str) -> DataFrame:

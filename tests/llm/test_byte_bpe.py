@@ -24,6 +24,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(stored_docs, strange_docs,
             ids = library.encode_ordinary(r.text or "")
             assert np.frombuffer(r.token_ids, "<u4").tolist() == ids and r.n_tokens == len(ids)
             assert bytes(r.decoded) == (r.text or "").encode()
+        assert rows == encode_texts(docs, decoded="decoded").select(*rows[0].__fields__).collect()
     assert encode_texts(no_docs).count() == 0
 
 
@@ -45,3 +46,11 @@ def test_appends_and_edits_equal_a_fresh_pass():
         kept.append(new)
         assert kept.last == codec.last_tokens(kept.data, [])
     assert kept.replace(5, 6, b"z") < len(kept.data)
+
+
+def test_encodings_are_right_after_others_were_dropped(library, monkeypatch):
+    monkeypatch.setattr("deskline.llm.byte_bpe.KEPT_MATCHES", 20)
+    draw, codec = random.Random(9), load_codec(default_ranks_path())
+    for _ in range(200):
+        text = " ".join("".join(draw.choices("aeions", k=draw.randint(1, 3))) for _ in range(30)) + "x" * 100
+        assert codec.encode(text) == library.encode_ordinary(text)
