@@ -10,6 +10,7 @@ scoring a text of any length is a mean of those numbers.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -108,7 +109,7 @@ def train(texts: list[str], labels: list[int], bits: int = 18, size: int = 8, ep
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, max_texts: int = 3000) -> SubwordModel:
-    """Train on at most ``max_texts`` labelled documents, chosen by a hash of their id.
+    """Train, in one task, on at most ``max_texts`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has doc_id and quality (0 or 1); rows lacking either, and
     documents without text, are passed over.  A document labelled both ways
@@ -120,10 +121,16 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_texts: int = 3000)
     # At most max_texts rows: small enough to broadcast at any corpus size.
     rows = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
             .join(F.broadcast(chosen), "doc_id")
-            .groupBy("doc_id").agg(F.min("text").alias("text"), F.min("quality").alias("quality"))
-            .collect())
-    rows.sort(key=lambda r: r.doc_id)
-    return train([r.text for r in rows], [int(r.quality) for r in rows])
+            .groupBy("doc_id").agg(F.min("text").alias("text"), F.min("quality").cast("int").alias("quality")))
+    ship_package(docs.sparkSession)
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "quality": []}), *batches]).sort_values("doc_id")
+        model = train(sample["text"].tolist(), sample["quality"].astype(int).tolist())
+        yield pd.DataFrame({"bits": [model.bits], "pull": [model.pull.tobytes()], "bias": [model.bias]})
+
+    learned = rows.repartition(1).mapInPandas(learn, "bits int, pull binary, bias double").first()
+    return train([], []) if learned is None else SubwordModel(learned.bits, np.frombuffer(learned.pull, np.float32), learned.bias)
 
 
 def score_quality(docs: DataFrame, model: SubwordModel, score: str = "score", text: str = "text") -> DataFrame:

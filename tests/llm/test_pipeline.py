@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -38,3 +40,12 @@ def test_copies_are_known_by_their_text_where_ids_are_shared_or_missing(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted(map(tuple, kept), key=repr) == sorted([(1, a), (2, b), (None, c)], key=repr)
+
+
+def test_columns_named_like_a_stage_result_keep_their_values(spark, data_root):
+    names = ["n_words", "kept", "distance", "score", "size", "target", "source_size", "repeats", "time", "node", "component_id"]
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    docs = docs.select("*", *[F.concat(F.lit(name), F.col("doc_id").cast("string")).alias(name) for name in names])
+    for step, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, docs, f"{data_root}/sf0.001").collect()
+        assert rows and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names), step
