@@ -12,6 +12,8 @@ written as Parquet and read again as the next stage's documents:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,16 +23,25 @@ from deskline.llm.tables import count_words, read_corpus_table
 from deskline.session import new_run_dir
 
 
+def with_columns_aside(docs: DataFrame, used: tuple[str, ...], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``stage`` keeps of ``docs``, every column as it came.
+
+    Columns that the stage doesn't use are renamed meanwhile, so that it can't
+    replace one that is named like a result of its own.
+    """
+    names = {c: c if c in used else f"aside_{i}" for i, c in enumerate(docs.columns)}
+    return stage(docs.withColumnsRenamed(names)).select(*[F.col(new).alias(old) for old, new in names.items()])
+
+
 def drop_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.apply_quality_rules(docs).where("kept").select(*docs.columns)
+    return with_columns_aside(docs, ("text", "lang", "source"), lambda rows: quality_rules.apply_quality_rules(rows).where("kept"))
 
 
 def drop_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model does not refuse."""
     model = quality_classifier.fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
-    scored = quality_classifier.score_quality(docs, model, score="__score")
-    return scored.where(F.col("__score") >= REJECT_BELOW).select(*docs.columns)
+    return with_columns_aside(docs, ("text",), lambda rows: quality_classifier.score_quality(rows, model).where(F.col("score") >= REJECT_BELOW))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +60,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them."""
-    mixed = mixing.mix_sources(docs.withColumn("size", count_words(F.col("text"))))
-    times = F.sequence(F.lit(1), F.col("repeats"))
-    return mixed.where("repeats > 0").withColumn("__time", F.explode(times)).select(*docs.columns)
+
+    def take(rows: DataFrame) -> DataFrame:
+        mixed = mixing.mix_sources(rows.withColumn("size", count_words(F.col("text"))))
+        return mixed.where("repeats > 0").withColumn("time", F.explode(F.sequence(F.lit(1), F.col("repeats"))))
+
+    return with_columns_aside(docs, ("doc_id", "text", "source"), take)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
