@@ -29,7 +29,7 @@ from deskline.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NEVER = 1 << 40          # later than any merge
-KEPT_MATCHES = 200_000  # encodings a worker remembers before it drops those not used for as long
+KEPT_MATCHES = 400_000  # encodings a worker remembers before it drops those not used for as long
 LONG_MATCH = 64         # longer matches are hardly met twice and not remembered
 
 
