@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from deskline.functions.calendar import MICROS_PER_DAY, utc_wall
 from deskline.functions.domain import ACTIVE_STATUSES, EVENT_CREATED
 
+RESOLUTION_PREFIX = "Resolution logged and ticket closed: "
+
 # Leading texts of history rows that set a status, and the status each sets.
 STATUS_TEXT_PREFIXES = (
-    ("Resolution logged and ticket closed: ", "Resolved"),
+    (RESOLUTION_PREFIX, "Resolved"),
     ("Stage 2 Completed: CX Approved.", "Manager Review"),
     ("Stage 2 Completed: CX Rejected.", "Rejected"),
     ("Stage 2 Paused: CX requested info.", "Pending Info"),
@@ -29,7 +31,7 @@ STATUS_CHANGE_PREFIX = "Status manually updated to: "
 def status_set_by(text: Column) -> tuple[Column, Column]:
     """(sets_status, status) for a history text; a manual change to 'null' sets NULL."""
     manual = text.startswith(STATUS_CHANGE_PREFIX)
-    rest = F.substring(text, len(STATUS_CHANGE_PREFIX) + 1, 1 << 30)
+    rest = F.substr(text, F.lit(len(STATUS_CHANGE_PREFIX) + 1))
     status = F.when(text == F.lit(EVENT_CREATED), F.lit("Open")) \
         .when(manual, F.when(rest != "null", rest))
     sets = (text == F.lit(EVENT_CREATED)) | manual
@@ -145,3 +147,44 @@ def weekly_backlog_by_region(history: DataFrame, tickets: DataFrame) -> DataFram
     running = Window.partitionBy("customer_region").orderBy("week_ending").rowsBetween(Window.unboundedPreceding, 0)
     return joined.select("customer_region", "week_ending",
                          F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("bigint").alias("open_backlog"))
+
+
+def status_flow(timeline: DataFrame) -> DataFrame:
+    """How often each status follows another in a ticket's history, for how many tickets, and after how many days.
+
+    As in :func:`next_event_time`, the next event is looked up within a day and
+    then across days, so that a ticket with a huge history is shared by many tasks.
+    """
+    sets, status = status_set_by(F.col("event_text"))
+    day = F.floor(F.unix_micros("created_at") / F.lit(MICROS_PER_DAY)).alias("day")
+    events = (timeline.where(sets & F.col("ticket_id").isNotNull() & F.col("created_at").isNotNull())
+              .select("ticket_id", day, F.struct("created_at", "id", status.alias("status")).alias("event")))
+    inside = events.withColumn("later", F.lead("event").over(Window.partitionBy("ticket_id", "day").orderBy("event")))
+    firsts = events.groupBy("ticket_id", "day").agg(F.min("event").alias("first"))
+    across = firsts.select("ticket_id", "day", F.lead("first").over(Window.partitionBy("ticket_id").orderBy("day")).alias("next_day"))
+    steps = (inside.join(across, ["ticket_id", "day"]).withColumn("later", F.coalesce("later", "next_day")).where("later is not null")
+             .select("ticket_id", F.col("event.status").alias("from_status"), F.col("later.status").alias("to_status"),
+                     (F.unix_micros("later.created_at") - F.unix_micros("event.created_at")).alias("micros")))
+    per_ticket = steps.groupBy("from_status", "to_status", "ticket_id").agg(F.count(F.lit(1)).alias("n"), F.sum("micros").alias("micros"))
+    return per_ticket.groupBy("from_status", "to_status").agg(
+        F.sum("n").alias("step_count"), F.count(F.lit(1)).alias("ticket_count"),
+        (F.sum("micros") / F.sum("n") / F.lit(float(MICROS_PER_DAY))).alias("mean_days"))
+
+
+def reconcile_with_history(tickets: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Tickets whose stored status or resolution differs from what their history last recorded, or that have none.
+
+    The latest row is the one with the highest id, whatever its clock said.
+    """
+    sets, status = status_set_by(F.col("event_text"))
+    text = F.col("event_text")
+    # The resolution stands in quotes behind the leading text.
+    quoted = F.substr(text, F.lit(len(RESOLUTION_PREFIX) + 2), F.greatest(F.char_length(text) - len(RESOLUTION_PREFIX) - 2, F.lit(0)))
+    recorded = (timeline.where(sets & F.col("ticket_id").isNotNull()).groupBy(F.col("ticket_id").alias("id"))
+                .agg(F.max_by(F.struct(status.alias("status")), "id").alias("last"),
+                     F.max_by(quoted, F.when(text.startswith(RESOLUTION_PREFIX), F.col("id"))).alias("recorded_resolution")))
+    compared = tickets.select("id", "status", "resolution").join(recorded, "id", "left").select(
+        "id", F.col("last").isNotNull().alias("has_history"), "status", F.col("last.status").alias("recorded_status"),
+        "resolution", "recorded_resolution")
+    agrees = F.col("status").eqNullSafe(F.col("recorded_status")) & F.col("resolution").eqNullSafe(F.col("recorded_resolution"))
+    return compared.where(~F.col("has_history") | ~agrees)

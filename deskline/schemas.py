@@ -23,6 +23,7 @@ CARBON_DDL = (
     "id BIGINT, cc_ref STRING, product STRING, serial_number STRING, region STRING, "
     "credits_issued DECIMAL(10,2), status STRING, created_at TIMESTAMP"
 )
+CREDIT_STATUS_CHANGES_DDL = "id BIGINT, credit_id BIGINT, status STRING, changed_at TIMESTAMP"
 NOTIFICATIONS_DDL = "id BIGINT, message STRING, ticket_id BIGINT, is_read BOOLEAN, created_at TIMESTAMP"
 USERS_DDL = (
     "id BIGINT, name STRING, email STRING, password_hash STRING, role STRING, "
@@ -36,6 +37,7 @@ TABLE_DDL = {
     "ticket_timeline": TIMELINE_DDL,
     "agents": AGENTS_DDL,
     "carbon_credits": CARBON_DDL,
+    "credit_status_changes": CREDIT_STATUS_CHANGES_DDL,
     "notifications": NOTIFICATIONS_DDL,
     "users": USERS_DDL,
     "api_requests": API_REQUESTS_DDL,

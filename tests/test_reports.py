@@ -78,7 +78,12 @@ def test_foreign_key_check_matches_sql(spark, data_root, table_set):
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql_name", [("agent_sla_breach_rate", "AGENT_SLA_BREACH_RATE_SQL"),
                                            ("device_reconciliation", "DEVICE_RECONCILIATION_SQL"),
-                                           ("ticket_first_response_time", "FIRST_RESPONSE_SQL")])
+                                           ("ticket_first_response_time", "FIRST_RESPONSE_SQL"),
+                                           ("credits_during_faults", "CREDITS_DURING_FAULTS_SQL"),
+                                           ("credits_verification_lag", "VERIFICATION_LAG_SQL"),
+                                           ("status_flow_report", "STATUS_FLOW_SQL"),
+                                           ("ticket_history_reconciliation", "HISTORY_RECONCILIATION_SQL"),
+                                           ("resolution_suggestions", "RESOLUTION_SUGGESTIONS_SQL")])
 def test_insight_reports_match_sql(spark, data_root, table_set, name, sql_name):
     from deskline.plans import insights
     location = os.path.join(data_root, table_set)
