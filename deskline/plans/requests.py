@@ -35,13 +35,13 @@ def scan_requests(spark: SparkSession, location: str, *kinds: str) -> DataFrame:
     return parse_requests(read_table(spark, location, "api_requests"), *kinds)
 
 
-def ingest_request_log(spark: SparkSession, location: str, out_dir: str) -> dict[str, DataFrame]:
-    """Ingest the log once: the parsed requests, one typed table per kind and the quarantine.
+def ingest_request_log(spark: SparkSession, location: str, out_dir: str, log: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Ingest the log once (``log``, or the location's): the parsed requests, one typed table per kind and the quarantine.
 
     The parsed log is written first and every other table is cut from the
     written copy, so the JSON bodies are parsed exactly once.
     """
-    parsed = write_table(parse_requests(read_table(spark, location, "api_requests")),
+    parsed = write_table(parse_requests(read_table(spark, location, "api_requests") if log is None else log),
                          os.path.join(out_dir, "requests"))
     derived = {"quarantine": quarantine(parsed)}
     derived.update({f"requests_{kind}": typed_requests(parsed, kind) for kind in KNOWN_KEYS})

@@ -12,19 +12,23 @@ table plus those rows), and the daily job writes a whole new snapshot.
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskline.functions.calendar import utc_month
+from deskline.functions.domain import RESOLVED
 from deskline.operators import numbering, quality, stats
 from deskline.operators import workflow as ops
 from deskline.plans.dashboard import REPORT_AS_OF, SLA_DAYS
 from deskline.plans.requests import ingest_request_log, load_requests, present_value_sql, scan_requests
 from deskline.schemas import columns_of
-from deskline.session import new_run_dir
-from deskline.sources.snapshots import write_table, write_tables
-from deskline.sources.tables import read_table, table_folder, table_path
+from deskline.session import new_run_dir, work_root
+from deskline.sources.snapshots import append_new_rows, finish_attempt, write_table, write_tables
+from deskline.sources.tables import finished_attempt, read_table, table_folder, table_path
 
 # Addresses of the desk's manager alerts.
 ALERT_RECIPIENT = "manager@desk.example.org"
@@ -109,11 +113,20 @@ def ticket_touch(spark: SparkSession, location: str) -> DataFrame:
 
 def manager_alert_outbox(spark: SparkSession, location: str, recipient: str | None = ALERT_RECIPIENT,
                          sender: str | None = ALERT_SENDER) -> DataFrame:
-    """Alert e-mails for every accepted approval, appended to an outbox table."""
+    """Alert e-mails for every accepted approval, appended to the lasting outbox table.
+
+    The outbox is shared by all runs and known by location and seq: running again adds nothing.
+    """
     tickets = read_table(spark, location, "tickets")
     commands = ops.ticket_commands(scan_requests(spark, location, "assessment"), tickets)
     alerts = ops.manager_alerts(commands, tickets, recipient, sender)
-    return write_table(alerts, os.path.join(new_run_dir(spark, "outbox"), "outbox"))
+    outbox = os.path.join(work_root(spark), "deskline-outbox")
+    return append_alerts(alerts, outbox, location).where(F.col("run") == location).drop("run")
+
+
+def append_alerts(alerts: DataFrame, outbox: str, run: str) -> DataFrame:
+    """Append a run's alerts to the outbox table of all runs, each once however often the run is repeated."""
+    return append_new_rows(alerts.select(F.lit(run).alias("run"), "*"), outbox, ["run", "seq"])
 
 
 # ---------------------------------------------------------------- creations
@@ -191,20 +204,31 @@ def carbon_status_batch(spark: SparkSession, location: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the daily job
 
+DAILY_TABLES = ("tickets", "ticket_timeline", "agents", AGENT_ID_MARK, "carbon_credits", "outbox", "rejects", "dashboard")
+
 def run_daily_job(spark: SparkSession, location: str, run_dir: str, as_of: str = REPORT_AS_OF,
                   days: int = SLA_DAYS, recipient: str | None = ALERT_RECIPIENT,
-                  sender: str | None = ALERT_SENDER) -> dict[str, DataFrame]:
-    """Ingest the log, apply every change, write new snapshots and report the dashboard.
+                  sender: str | None = ALERT_SENDER, log: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Ingest the log (``log``, or the location's), apply every change, write new snapshots and report the dashboard.
+
+    Each attempt writes aside and is named in ``run_dir`` when all its tables are
+    there; a repeated run that was finished returns them as they are.  ``run_dir``
+    can be the location of the next run.
 
     Ticket commands are checked against the stored tickets, so those naming
     tickets created in the same log are not found.  Agents and credits created
     in the log can be deleted or changed by its later requests only.
     """
+    done = finished_attempt(run_dir)
+    if done:
+        return {name: spark.read.parquet(os.path.join(done, name)) for name in DAILY_TABLES}
+    attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+    folder = os.path.join(run_dir, attempt)
     tickets, timeline, agents, credits = _read(spark, location, "tickets", "ticket_timeline", "agents",
                                                "carbon_credits")
-    requests = ingest_request_log(spark, location, os.path.join(run_dir, "ingest"))["requests"]
+    requests = ingest_request_log(spark, location, os.path.join(folder, "ingest"), log)["requests"]
     id_mark = _agent_id_mark(spark, location, agents)
-    work = os.path.join(run_dir, "work")
+    work = os.path.join(folder, "work")
 
     # The four changes below read only the ingested log and the stored tables,
     # so their Spark jobs are submitted concurrently from driver threads.
@@ -254,7 +278,7 @@ def run_daily_job(spark: SparkSession, location: str, run_dir: str, as_of: str =
                .unionByName(step4["results"].where(~F.col("accepted"))
                             .select("seq", F.lit("credit_create").alias("job"), "error"))
                .unionByName(status_change.rejects.select("seq", F.lit("credit_status").alias("job"), "error")))
-    snapshots = write_tables(run_dir, {
+    snapshots = write_tables(folder, {
         "tickets": ops.apply_ticket_changes(tickets_1, step2["changes"]),
         "ticket_timeline": timeline_1.unionByName(_timeline_out(command_history)),
         "agents": deletion.agents,
@@ -264,7 +288,8 @@ def run_daily_job(spark: SparkSession, location: str, run_dir: str, as_of: str =
         "rejects": rejects,
     })
     snapshots["dashboard"] = write_table(stats.dashboard(snapshots["tickets"], as_of, days),
-                                         os.path.join(run_dir, "dashboard"))
+                                         os.path.join(folder, "dashboard"))
+    finish_attempt(spark, run_dir, attempt)
     return snapshots
 
 
@@ -273,6 +298,57 @@ def log_apply_and_report(spark: SparkSession, location: str) -> DataFrame:
     return run_daily_job(spark, location, new_run_dir(spark, "daily"))["dashboard"]
 
 
+def monthly_logs(log: DataFrame) -> list[tuple[str, DataFrame]]:
+    """The log's requests by the UTC month of the run that takes them, in order; late ones join the current run.
+
+    A month begins with the first request of that month or a later one, so the
+    months' first requests (one row each) settle where every run starts.
+    """
+    month = utc_month(F.col("ts"))
+    firsts = log.where("ts is not null").groupBy(month.alias("month")).agg(F.min("seq").alias("seq")).orderBy(F.desc("month")).collect()
+    runs, end = [], None
+    for month, seq in firsts:
+        if end is None or seq < end:
+            runs.append((month, seq, end))
+            end = seq
+    # Requests without a time before the first month's belong to it too.
+    runs = [(month, None if i == len(runs) - 1 else start, end) for i, (month, start, end) in enumerate(runs)]
+    return [(month, log.where((F.lit(start is None) | (F.col("seq") >= F.lit(start))) & (F.lit(end is None) | (F.col("seq") < F.lit(end)))))
+            for month, start, end in reversed(runs)]
+
+
+def run_monthly_jobs(spark: SparkSession, location: str, folder: str) -> DataFrame:
+    """Run the daily job for each month of the log, each on the tables that the last one left; one row per run.
+
+    Runs are kept below ``folder`` by month, with one outbox for all.  Repeating
+    a call that broke off goes on with the first unfinished month.
+    """
+    outbox, reports = os.path.join(folder, "outbox"), []
+    for month, log in monthly_logs(read_table(spark, location, "api_requests")):
+        run_dir = os.path.join(folder, f"run-{month}")
+        out = run_daily_job(spark, location, run_dir, log=log)
+        alerts = append_alerts(out["outbox"], outbox, month)
+        location = run_dir
+        report = log.agg(F.lit(month).alias("run"), F.count_distinct("seq").alias("requests"))
+        for counts in (out["tickets"].agg(F.count(F.lit(1)).alias("tickets"), F.count_if(F.col("status") == RESOLVED).alias("resolved")),
+                       out["agents"].agg(F.count(F.lit(1)).alias("agents")),
+                       out[AGENT_ID_MARK].agg(F.max("id_high_water").alias("last_agent_id")),
+                       out["carbon_credits"].agg(F.count(F.lit(1)).alias("credits")),
+                       alerts.where(F.col("run") <= month).agg(F.count(F.lit(1)).alias("alerts"))):
+            report = report.crossJoin(counts)  # one row each
+        reports.append(report)
+    return reduce(DataFrame.union, reports) if reports else spark.createDataFrame([], RUN_REPORT)
+
+
+RUN_REPORT = ("run string, requests bigint, tickets bigint, resolved bigint, agents bigint, last_agent_id bigint, "
+              "credits bigint, alerts bigint")
+
+
+def successive_log_runs(spark: SparkSession, location: str) -> DataFrame:
+    """State of the stored tables after each monthly run over the request log."""
+    return run_monthly_jobs(spark, location, new_run_dir(spark, "monthly"))
+
+
 # ---------------------------------------------------------------- integrity
 
 def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:

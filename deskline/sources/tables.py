@@ -28,10 +28,28 @@ def _status(path: str):
     return store.getFileStatus(place) if store.exists(place) else None
 
 
+FINISHED = "finished"   # table below a run's folder that names its finished attempt
+
+
+def finished_attempt(run_dir: str) -> str | None:
+    """Folder of a run's finished attempt, or None before one ended; attempts that broke off are not named."""
+    marks = os.path.join(run_dir, FINISHED)
+    if not _status(marks):
+        return None
+    first = SparkSession.active().read.schema("attempt string").parquet(marks).agg(F.min("attempt")).first()[0]
+    return os.path.join(run_dir, first) if first else None
+
+
 def table_path(location: str, table: str) -> str:
-    """Path of a table below a location: ``<location>/<table>.parquet`` or ``<location>/<table>``."""
-    candidate = os.path.join(location, f"{table}.parquet")
-    return candidate if _status(candidate) else os.path.join(location, table)
+    """Path of a table below a location: ``<location>/<table>.parquet`` or ``<location>/<table>``.
+
+    The folder of a finished run is a location as well; its tables lie in the attempt that it names.
+    """
+    path = os.path.join(location, table)
+    if _status(f"{path}.parquet"):
+        return f"{path}.parquet"
+    attempt = None if _status(path) else finished_attempt(location)
+    return os.path.join(attempt, table) if attempt else path
 
 
 def table_folder(location: str, table: str) -> str | None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import norm
@@ -49,6 +50,56 @@ def test_daily_job(spark, data_root, tmp_path):
     assert out["rejects"].groupBy("seq", "job").count().where(F.col("count") > 1).count() == 0
 
 
+def test_a_broken_run_is_repeated_and_a_finished_one_kept(spark, data_root, tmp_path, monkeypatch):
+    location, run = os.path.join(data_root, "odd"), str(tmp_path / "run")
+
+    def fail(*args):
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs.stats, "dashboard", fail)
+        with pytest.raises(RuntimeError):
+            jobs.run_daily_job(spark, location, run)
+    first = jobs.run_daily_job(spark, location, run)
+    again = jobs.run_daily_job(spark, location, run)
+    other = jobs.run_daily_job(spark, location, str(tmp_path / "other"))
+    for name in ("tickets", "ticket_timeline", "agents", "carbon_credits", "outbox", "rejects", "dashboard"):
+        rows = [sorted(map(str, out[name].collect())) for out in (first, again, other)]
+        assert rows[0] == rows[1] == rows[2], name
+    assert first["tickets"].inputFiles() == again["tickets"].inputFiles()
+
+
+def test_the_outbox_holds_the_alerts_of_all_runs_once(spark, data_root, tmp_path):
+    location, outbox = os.path.join(data_root, "odd"), str(tmp_path / "outbox")
+    alerts = jobs.manager_alert_outbox(spark, location)
+    assert sorted(alerts.collect()) == sorted(jobs.manager_alert_outbox(spark, location).collect()) and not alerts.isEmpty()
+    jobs.append_alerts(alerts.where("seq % 2 = 0"), outbox, "a")
+    jobs.append_alerts(alerts, outbox, "a")
+    assert jobs.append_alerts(alerts, outbox, "b").count() == 2 * alerts.count()
+
+
+def test_monthly_runs_go_on_from_each_other(spark, data_root, tmp_path):
+    """Each run equals the daily job on its month's requests, and a repeated call changes nothing."""
+    location = os.path.join(data_root, "odd")
+    report = jobs.run_monthly_jobs(spark, location, str(tmp_path / "runs")).collect()
+    assert report == jobs.run_monthly_jobs(spark, location, str(tmp_path / "runs")).collect()
+    log = sorted({(r.seq, r.ts) for r in read_table(spark, location, "api_requests").collect()})
+    latest, months = log[0][1], {}
+    for seq, ts in log:
+        latest = max(latest, ts)
+        months.setdefault(latest.strftime("%Y-%m"), []).append(seq)
+    assert [(r.run, r.requests) for r in report] == [(m, len(s)) for m, s in months.items()] and len(report) > 1
+    alerts = 0
+    for i, r in enumerate(report):
+        requests = read_table(spark, location, "api_requests").where(F.col("seq").isin(months[r.run]))
+        before = str(tmp_path / "runs" / f"run-{report[i - 1].run}") if i else location
+        out = jobs.run_daily_job(spark, before, str(tmp_path / r.run), log=requests)
+        alerts += out["outbox"].count()
+        assert (r.tickets, r.agents, r.credits, r.alerts) == (*[out[t].count() for t in ("tickets", "agents", "carbon_credits")], alerts)
+        assert r.resolved == out["tickets"].where("status = 'Resolved'").count()
+    assert [r.last_agent_id for r in report] == sorted(r.last_agent_id for r in report)
+
+
 def test_agents_and_credits_follow_the_log(spark, data_root, tmp_path):
     """Made-up requests: a new agent and a new credit are named before and after their creation."""
     source, first, second = os.path.join(data_root, "odd"), str(tmp_path / "first"), str(tmp_path / "second")
