@@ -5,6 +5,8 @@ notices hold it.  A match votes for the diagonal "place in text minus place in
 notice": on one diagonal the notice stands word for word from one start.  Words
 added or left out move the rest to a neighbouring diagonal, so neighbours are
 merged.  A merged span is accepted when its runs cover enough of the notice's words.
+Of accepted spans that overlap, only the one that covers most words stays, so that a
+word like "NonCommercial" or "Lesser" decides between notices that are alike otherwise.
 """
 
 from __future__ import annotations
@@ -75,12 +77,24 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
                    F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")))
     # A changed word breaks three runs, but the runs beside it still cover its neighbours.
     covered = F.array_distinct(F.flatten(F.transform("held", lambda at: F.array(*[at + i for i in range(RUN)]))))
-    merged = (merged.withColumn("coverage", F.size(covered) / (F.col("n_runs") + RUN - 1))
+    merged = (merged.withColumn("n_covered", F.size(covered))
+              .withColumn("coverage", F.col("n_covered") / (F.col("n_runs") + RUN - 1))
               .where(F.col("coverage") >= COVERAGE))
+    merged = _best_of_overlapping(merged)
     columns = ["doc", "label", "exact", "first_word", "last_word", "coverage"]
     return exact.withColumn("coverage", F.lit(1.0)).select(*columns).union(merged.select(*columns))
 
 
+def _best_of_overlapping(spans: DataFrame) -> DataFrame:
+    """Of spans of one text that overlap, those that cover most words, and of these the most of their notice."""
+    along = Window.partitionBy("doc").orderBy("first_word", "last_word", "notice")
+    reached = F.max("last_word").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int")
+    placed = spans.withColumn("apart", apart).withColumn("place", F.sum("apart").over(along))
+    best = F.max(F.struct("n_covered", "coverage")).over(Window.partitionBy("doc", "place"))
+    return placed.withColumn("best", best).where(F.struct("n_covered", "coverage") == F.col("best"))
+
+
 def document_key():
     """A row's id and text hash: repeated rows share it, different texts with one id do not."""
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
