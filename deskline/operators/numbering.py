@@ -3,9 +3,8 @@
 The desk numbers references per two-digit year: the count of stored references
 of that year plus the request's rank among that year's new requests.  Ranks
 come from :func:`rank_within`, which never puts a whole year into one task.
-Stored references are counted against the batch's years with a join to a
-table of at most 100 two-digit years, a size bound that makes broadcasting it
-safe.
+Stored references are counted by the years that they name, at most 100, before
+the counts meet the batch's years.
 """
 
 from __future__ import annotations
@@ -26,9 +25,9 @@ def _years(years) -> DataFrame:
 def stored_ticket_refs_per_year(tickets: DataFrame, years: DataFrame) -> DataFrame:
     """For each yy, the stored ticket references containing '-yy-' anywhere (any prefix)."""
     yy = _years(years)
-    hits = tickets.select("ticket_ref").join(
-        F.broadcast(yy), F.col("ticket_ref").contains(F.concat(F.lit("-"), F.col("yy"), F.lit("-"))))
-    counts = hits.groupBy("yy").agg(F.count(F.lit(1)).alias("ref_count"))
+    # Looking ahead also finds the second year of '-25-26-'.
+    named = F.array_distinct(F.regexp_extract_all("ticket_ref", F.lit("-(?=([0-9]{2})-)"), 1))
+    counts = tickets.select(F.explode(named).alias("yy")).groupBy("yy").agg(F.count(F.lit(1)).alias("ref_count"))
     return yy.join(counts, "yy", "left").select("yy", F.coalesce("ref_count", F.lit(0)).cast("bigint").alias("ref_count"))
 
 

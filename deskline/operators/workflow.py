@@ -306,14 +306,18 @@ class TicketCreation:
     rejects: DataFrame
 
 
-def create_tickets(tickets: DataFrame, timeline: DataFrame, requests: DataFrame) -> TicketCreation:
-    """Validate, classify, number, id and store new tickets as Open, with their first history row."""
-    cands = ticket_create_candidates(requests)
+def judge_creations(cands: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Give creation candidates their reference and id, or the error that refuses them."""
     stored = numbering.stored_ticket_refs_per_year(tickets, cands.where(F.col("error").isNull()))
-    verdict = _cut(_number_and_id(
+    return _number_and_id(
         cands, stored, tickets, numbering.max_id(tickets),
         lambda: numbering.ticket_ref(F.col("prefix"), F.col("yy"), F.col("number")),
-        "ticket_ref", ERR_DUPLICATE_REF.format(column="ticket_ref")))
+        "ticket_ref", ERR_DUPLICATE_REF.format(column="ticket_ref"))
+
+
+def create_tickets(tickets: DataFrame, timeline: DataFrame, requests: DataFrame) -> TicketCreation:
+    """Validate, classify, number, id and store new tickets as Open, with their first history row."""
+    verdict = _cut(judge_creations(ticket_create_candidates(requests), tickets))
     accepted = verdict.where(F.col("error").isNull())
     results = verdict.select("seq", F.col("error").isNull().alias("accepted"), "ticket_ref", "id", "error")
     new_rows = accepted.select(

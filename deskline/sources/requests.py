@@ -104,10 +104,12 @@ def _json_object(body: Column, values: str) -> Column:
     """A JSON object as a map, null for anything else.
 
     The parser stops at the end of the first value.  Read as the first of two
-    elements, a body followed by other text is refused.
+    elements, a body followed by other text is refused, unless that text closes
+    the list itself; such a body can't also be the value of a key.
     """
     both = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), f"array<map<string,{values}>>", _STRICT_JSON)
-    return F.when(F.size(both) == 2, F.get(both, F.lit(0)))
+    inside = F.from_json(F.concat(F.lit('{"b":'), body, F.lit("}")), "map<string,map<string,string>>", _STRICT_JSON)
+    return F.when((F.size(both) == 2) & inside["b"].isNotNull(), F.get(both, F.lit(0)))
 
 
 def parse_requests(raw: DataFrame, *kinds: str) -> DataFrame:

@@ -152,10 +152,8 @@ def history_and_rejects(spark: SparkSession, out_dir: str, timeline: DataFrame)
 
 # ---------------------------------------------------------------- live breakdowns
 
-def created_ticket_rows(requests: DataFrame) -> DataFrame:
-    """Creation requests that pass validation, with the columns the breakdowns count."""
-    cands = workflow.ticket_create_candidates(requests)
-    return cands.where(F.col("error").isNull()).select("seq", "product", "source", "priority", "reporter_role")
+CANDIDATE_SCHEMA = ("seq bigint, prefix string, yy string, error string, product string, source string, "
+                    "priority string, reporter_role string")
 
 
 def _dimension_values(df: DataFrame) -> DataFrame:
@@ -165,22 +163,27 @@ def _dimension_values(df: DataFrame) -> DataFrame:
 
 
 def breakdown_stream(stream: DataFrame, out_dir: str, checkpoint: str, available_now=True):
-    """Running ticket counts per (dimension, value) of newly created tickets, in complete mode."""
-    counts = _dimension_values(created_ticket_rows(parse_requests(stream))) \
-        .groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("ticket_count"))
-    writer = batch_writer(out_dir, lambda b: {"counts": b})
-    q = (counts.writeStream.outputMode("complete").foreachBatch(writer)
-         .option("checkpointLocation", checkpoint))
+    """Creation requests that pass validation, as they arrive, with the columns that the breakdowns count.
+
+    Whether a request is accepted also depends on its number within the year,
+    which a late request with a lower seq still shifts.  So the verdict waits
+    until the counts are read.
+    """
+    valid = (workflow.ticket_create_candidates(parse_requests(stream, "create_ticket")).where(F.col("error").isNull())
+             .select("seq", "prefix", "yy", "error", *[column for _, column in BREAKDOWN_DIMENSIONS]))
+    writer = batch_writer(out_dir, lambda b: {"candidates": b})
+    q = valid.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     return q.trigger(availableNow=True).start() if available_now else q.start()
 
 
 def live_breakdowns(spark: SparkSession, out_dir: str, tickets: DataFrame) -> DataFrame:
-    """Stored ticket counts plus the latest streamed counts of new tickets."""
-    stored = _dimension_values(tickets).groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("ticket_count"))
-    streamed = _latest_batch(spark, os.path.join(out_dir, "counts"))
-    if streamed is not None:
-        stored = stored.unionByName(streamed)
-    return stored.groupBy("dimension", "value").agg(F.sum("ticket_count").cast("bigint").alias("ticket_count"))
+    """Ticket counts per (dimension, value): stored tickets and those accepted among all requests so far."""
+    schema = spark.createDataFrame([], CANDIDATE_SCHEMA).schema
+    judged = workflow.judge_creations(read_batches(spark, os.path.join(out_dir, "candidates"), schema), tickets)
+    counts = [_dimension_values(rows).groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("ticket_count"))
+              for rows in (tickets, judged.where(F.col("error").isNull()))]
+    return (counts[0].unionByName(counts[1]).groupBy("dimension", "value")
+            .agg(F.sum("ticket_count").cast("bigint").alias("ticket_count")))
 
 
 # ---------------------------------------------------------------- live status counts

@@ -30,7 +30,8 @@ def test_values_keep_their_text(spark):
 
 @pytest.mark.parametrize("body", [
     "{'text': 'x'}", '{"text": NaN}', '{"text": "x"} trailing', '{"text": "x"}]', '{"text": "x"}}', '{"text": "x"', "",
-    '[{"text": "x"}]', '"text"', "null", "7", '{"text": "x"}, {"text": "y"}', None])
+    '[{"text": "x"}]', '"text"', "null", "7", '{"text": "x"}, {"text": "y"}',
+    '{"text": "x"},{}] junk', '{"text": "x"}} junk', '{"text": "x"},"c":{}', None])
 def test_other_bodies_are_quarantined(spark, body):
     row = _notes(spark, body)[body]
     assert not row.body_ok and row.fields is None and row.reason

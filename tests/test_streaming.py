@@ -111,3 +111,30 @@ def test_stream_breakdowns_equal_batch(spark, tmp_path, odd):
             .select(F.lit(dim).alias("dimension"), "value", "ticket_count")
         want = part if want is None else want.unionByName(part)
     assert _rows(got) == _rows(want)
+
+
+def test_stream_breakdowns_leave_out_refused_creations(spark, tmp_path):
+    """Made-up tickets with a gap: two are stored for 2026, and the third number is taken."""
+    import datetime as dt
+    from deskline.schemas import schema_of
+    stored = [{"id": i, "ticket_ref": ref, "customer_name": "A", "product": "ECD"}
+              for i, ref in ((1, "TKT-26-001"), (2, "TKT-26-004"))]
+    columns = schema_of("tickets").names
+    spark.createDataFrame([tuple(t.get(c) for c in columns) for t in stored], schema_of("tickets")) \
+        .write.parquet(str(tmp_path / "tables/tickets"))
+    log, run = tmp_path / "log", str(tmp_path / "run")
+
+    def arrive(name, *seqs):
+        rows = [(seq, dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc), "POST", "/api/tickets", None,
+                 f'{{"customer_name": "B", "product": "new {seq}"}}') for seq in seqs]
+        frame = spark.createDataFrame(rows, "seq bigint, ts timestamp, method string, route string, target_id bigint, body string")
+        frame.coalesce(1).write.parquet(str(tmp_path / "staging" / name))
+        log.mkdir(exist_ok=True)
+        part = next((tmp_path / "staging" / name).glob("part-*.parquet"))
+        os.replace(part, log / f"api_requests_{name}.parquet")
+        found = streams.stream_live_breakdowns(spark, str(log), run_dir=run, tickets_location=str(tmp_path / "tables"))
+        return {r.value for r in found.where("dimension = 'product'").collect()}
+
+    assert arrive("a", 20, 30) == {"ECD", "new 20"}
+    # The late request takes number 3, and 20 moves on to the taken number 4.
+    assert arrive("b", 10) == {"ECD", "new 10", "new 30"}
