@@ -2,14 +2,18 @@
 
 Every document becomes a short vector of transformed text statistics.  For each
 language and source, the minimum-covariance-determinant estimate gives a centre
-and a covariance that outliers cannot pull: from a start at medians and median
-deviations, each step keeps the three quarters of the documents nearest to the
-centre and estimates both anew from them.  Documents whose Mahalanobis distance
-from their own source's centre is too large are rejected.
+and a covariance that outliers cannot pull: those of the three quarters of the
+documents whose covariance has the smallest determinant.  The search has three
+starts at medians and median deviations, which differ in how they measure
+correlation.  Each step keeps the documents nearest to the centre and estimates
+both anew from them, which never raises the determinant.  After two steps the
+start with the smallest determinant goes on until its determinant stays.
+Documents whose Mahalanobis distance from their own source's centre is too
+large are rejected.
 
 Everything here is column expressions and grouped aggregates.  A step sends one
 partial sum per source and task, so a source with most of the rows costs no
-more than another.
+more than another.  All starts and sources take their steps together.
 """
 
 from __future__ import annotations
@@ -39,6 +43,9 @@ REST = "rest"
 # 0.9999 quantile.
 MAX_DISTANCE = 70.0
 
+# The search ends when no determinant falls by more than this share.
+SETTLED = 0.001
+
 VECTOR = ["__x1", "__x2", "__x3", "__x4"]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -113,10 +120,80 @@ def _factor(moments: DataFrame) -> DataFrame:
                     value = value - F.col(f"__l{i}{k}") * F.col(f"__w{k}{j}")
                 value = value / F.col(f"__l{i}{i}")
             out = out.withColumn(f"__w{i}{j}", value)
-    return out.select("__pool", *[f"__m{i}" for i in range(4)], *[f"__w{i}{j}" for i in range(4) for j in range(i + 1)])
+    log_determinant = sum((2 * F.log(f"__l{i}{i}") for i in range(4)), F.lit(0.0))
+    return out.select("__pool", "__start", log_determinant.alias("__size"), *[f"__m{i}" for i in range(4)],
+                      *[f"__w{i}{j}" for i in range(4) for j in range(i + 1)])
+
+
+def _quantile(value: Column, share: float) -> Column:
+    return F.percentile_approx(value, share, 2000)
 
 
-def robust_estimates(docs: DataFrame, steps: int = 3) -> DataFrame:
+def _starts(vectors: DataFrame) -> DataFrame:
+    """Three first estimates of each pool, at its medians and median deviations.
+
+    Correlations are none, those of the deviations' hyperbolic tangents, or those
+    of their directions; a far document weighs little in any of them.
+    """
+    medians = vectors.groupBy("__pool").agg(*[_quantile(F.col(x), 0.5).alias(f"__m{i}") for i, x in enumerate(VECTOR)])
+    spreads = (vectors.join(broadcast_if_small(medians.checkpoint()), "__pool").groupBy("__pool")
+               .agg(*[F.first(f"__m{i}").alias(f"__m{i}") for i in range(4)],
+                    *[F.sqrt(F.pow(1.4826 * _quantile(F.abs(F.col(x) - F.col(f"__m{i}")), 0.5), 2) + LEAST_SPREAD ** 2)
+                      .alias(f"__s{i}") for i, x in enumerate(VECTOR)])).checkpoint()
+    scaled = vectors.join(broadcast_if_small(spreads), "__pool").select("__pool", *[
+        ((F.col(x) - F.col(f"__m{i}")) / F.col(f"__s{i}")).alias(f"__z{i}") for i, x in enumerate(VECTOR)])
+    length = F.sqrt(sum((F.col(f"__z{i}") * F.col(f"__z{i}") for i in range(4)), F.lit(1e-12)))
+    views = {"tangent": [F.tanh(f"__z{i}") for i in range(4)], "direction": [F.col(f"__z{i}") / length for i in range(4)]}
+    products = scaled.groupBy("__pool").agg(*[
+        F.avg(view[i] * view[j]).alias(f"__{name}{i}{j}") for name, view in views.items() for i in range(4) for j in range(i + 1)])
+
+    def covariance(name: str, i: int, j: int) -> Column:
+        if i == j:
+            share = F.lit(1.0)
+        elif name == "none":
+            share = F.lit(0.0)
+        else:
+            spread = F.sqrt(F.col(f"__{name}{i}{i}") * F.col(f"__{name}{j}{j}"))
+            share = F.when(spread > 0, F.col(f"__{name}{i}{j}") / spread).otherwise(0.0)
+        return (share * F.col(f"__s{i}") * F.col(f"__s{j}")).alias(f"__c{i}{j}")
+
+    starts = F.array(*[F.struct(F.lit(name).alias("__start"), *[covariance(name, i, j) for i in range(4) for j in range(i + 1)])
+                       for name in ("none", *views)])
+    return _factor(spreads.join(products, "__pool").select("__pool", *[f"__m{i}" for i in range(4)], F.inline(starts)))
+
+
+def _concentrate(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Estimates from the documents nearest to the centres of the given ones, for every pool and start."""
+    key = ["__pool", "__start"]
+    near = vectors.join(broadcast_if_small(estimates), "__pool").select(*key, *VECTOR, _distance().alias("__d"))
+    cuts = near.groupBy(*key).agg(_quantile(F.col("__d"), CORE_SHARE).alias("__cut")).checkpoint()
+    core = near.join(broadcast_if_small(cuts), key).where(F.col("__d") <= F.col("__cut"))
+    moments = core.groupBy(*key).agg(
+        *[F.avg(x).alias(f"__m{i}") for i, x in enumerate(VECTOR)],
+        *[(F.covar_pop(VECTOR[i], VECTOR[j]) + (LEAST_SPREAD ** 2 if i == j else 0.0)).alias(f"__c{i}{j}")
+          for i in range(4) for j in range(i + 1)])
+    return _factor(moments).checkpoint()
+
+
+def smallest_determinants(vectors: DataFrame) -> DataFrame:
+    """Centre, inverted Cholesky factor and logarithm of the determinant (``__size``) of each pool's best estimate."""
+    estimates = _starts(vectors).checkpoint()
+    for _ in range(2):
+        estimates = _concentrate(vectors, estimates)
+    whole = F.struct(*estimates.columns)
+    best = estimates.groupBy("__pool").agg(F.min_by(whole, F.struct("__size", "__start")).alias("best")).select("best.*").checkpoint()
+    while True:
+        after = _concentrate(vectors, best)
+        fallen = after.select("__pool", F.col("__size").alias("__after")).join(best, "__pool").where(
+            F.col("__after") < F.col("__size") - SETTLED)
+        if fallen.isEmpty():
+            return best.drop("__start")
+        # Quantiles are approximate, so that a settled determinant may also rise a little.
+        pair = best.union(after)
+        best = pair.groupBy("__pool").agg(F.min_by(F.struct(*pair.columns), "__size").alias("best")).select("best.*").checkpoint()
+
+
+def robust_estimates(docs: DataFrame) -> DataFrame:
     """Centre and inverted Cholesky factor of each language and source (one row for each that occurs).
 
     What is left of languages whose small sources together have fewer than
@@ -144,30 +221,10 @@ def robust_estimates(docs: DataFrame, steps: int = 3) -> DataFrame:
             members = members.union(pools.select("__group", F.lit(REST)))
     vectors = vectors.join(broadcast_if_small(members), "__group").select("__pool", *VECTOR)
 
-    def quantile(value: Column, share: float) -> Column:
-        return F.percentile_approx(value, share, 2000)
-
-    medians = vectors.groupBy("__pool").agg(*[quantile(F.col(x), 0.5).alias(f"__m{i}") for i, x in enumerate(VECTOR)])
-    spreads = (vectors.join(broadcast_if_small(medians.checkpoint()), "__pool").groupBy("__pool")
-               .agg(*[F.first(f"__m{i}").alias(f"__m{i}") for i in range(4)],
-                    *[F.pow(1.4826 * quantile(F.abs(F.col(x) - F.col(f"__m{i}")), 0.5), 2).alias(f"__v{i}")
-                      for i, x in enumerate(VECTOR)]))
-    floor = F.lit(LEAST_SPREAD ** 2)
-    estimates = _factor(spreads.withColumns(
-        {f"__c{i}{j}": (F.col(f"__v{i}") + floor if i == j else F.lit(0.0)) for i in range(4) for j in range(i + 1)}
-    )).checkpoint()
-    for _ in range(steps):
-        near = vectors.join(broadcast_if_small(estimates), "__pool").withColumn("__d", _distance())
-        cuts = near.groupBy("__pool").agg(quantile(F.col("__d"), CORE_SHARE).alias("__cut")).checkpoint()
-        core = near.join(broadcast_if_small(cuts), "__pool").where(F.col("__d") <= F.col("__cut"))
-        moments = core.groupBy("__pool").agg(
-            *[F.avg(x).alias(f"__m{i}") for i, x in enumerate(VECTOR)],
-            *[(F.covar_pop(VECTOR[i], VECTOR[j]) + (floor if i == j else F.lit(0.0))).alias(f"__c{i}{j}")
-              for i in range(4) for j in range(i + 1)])
-        estimates = _factor(moments).checkpoint()
+    estimates = smallest_determinants(vectors)
     # The core is narrower than the whole: scale so that the median distance is a normal sample's.
     scale = (vectors.join(broadcast_if_small(estimates), "__pool").groupBy("__pool")
-             .agg(F.greatest(quantile(_distance(), 0.5) / CHI2_MEDIAN_4, F.lit(1.0)).alias("__scale")))
+             .agg(F.greatest(_quantile(_distance(), 0.5) / CHI2_MEDIAN_4, F.lit(1.0)).alias("__scale")))
     return (estimates.join(scale, "__pool").join(pools, "__pool").drop("__pool")).checkpoint()
 
 

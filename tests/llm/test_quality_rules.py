@@ -3,9 +3,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from deskline.llm.quality_rules import apply_quality_rules
+from deskline.llm.quality_rules import CORE_SHARE, LEAST_SPREAD, VECTOR, apply_quality_rules, smallest_determinants
 
 
 def counts_of(text):
@@ -58,6 +59,36 @@ def test_junk_in_rare_languages_goes_and_their_usual_texts_stay(spark):
         assert {10_000, 10_001, 10_002} <= refused and len(refused) <= 5
 
 
+def smallest_by_trial(points: np.ndarray) -> float:
+    """Smallest logarithm of a core's determinant, from 200 random starts of five points."""
+    rng, found = np.random.default_rng(5), []
+    keep = int(np.ceil(CORE_SHARE * len(points)))
+    for _ in range(200):
+        core = points[rng.choice(len(points), 5, replace=False)]
+        for _ in range(30):
+            covariance = np.cov(core.T, bias=True) + LEAST_SPREAD ** 2 * np.eye(4)
+            away = points - core.mean(axis=0)
+            core = points[np.argsort(np.einsum("ij,jk,ik->i", away, np.linalg.inv(covariance), away))[:keep]]
+        found.append(np.linalg.slogdet(np.cov(core.T, bias=True) + LEAST_SPREAD ** 2 * np.eye(4))[1])
+    return min(found)
+
+
+def test_determinants_are_as_small_as_by_many_random_starts(spark):
+    """Groups of correlated points, a fifth of them in a heap of their own, and one group that is a single point."""
+    rng = np.random.default_rng(3)
+    groups = {}
+    for name in "abc":
+        points = rng.normal(size=(300, 4)) @ rng.normal(size=(4, 4))
+        points[:60] = rng.normal(size=(60, 4)) * 0.3 + rng.normal(size=4) * 6
+        groups[name] = points
+    groups["one"] = np.ones((60, 4))
+    rows = [(name, *map(float, point)) for name, points in groups.items() for point in points]
+    found = smallest_determinants(spark.createDataFrame(rows, ["__pool", *VECTOR])).collect()
+    assert {r["__pool"] for r in found} == set(groups)
+    for r in found:
+        assert abs(r["__size"] - smallest_by_trial(groups[r["__pool"]])) < 0.1, r["__pool"]
+
+
 def test_runs_without_python(stored_docs):
     plan = apply_quality_rules(stored_docs).where("kept")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
