@@ -52,8 +52,19 @@ def schema_error(value, schema: dict, path: str = "$") -> str | None:
 
 
 def canonical_json(value) -> str:
-    """Sorted keys, no spare white space, letters as they are."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """Sorted keys, no spare white space, letters as they are; half of a surrogate pair stays an escape."""
+    written = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return written.encode("utf-8", "backslashreplace").decode("utf-8")
+
+
+def argument_error(arguments, schema: str | None) -> str | None:
+    """What is wrong with a call's arguments, or with the schema that should describe them."""
+    if schema is None:
+        return "unknown tool"
+    try:
+        return schema_error(arguments, json.loads(schema))
+    except (ValueError, TypeError, AttributeError):
+        return "the tool's schema is malformed"
 
 
 def write_part(kind: str, role: str | None, text: str | None, call_id: str | None, tool: str | None,
@@ -63,14 +74,17 @@ def write_part(kind: str, role: str | None, text: str | None, call_id: str | Non
         return None, canonical_json({"role": role, "content": text})
     if kind == "result":
         return None, canonical_json({"role": "tool", "content": text, "tool_call_id": call_id})
-    error = None
+
+    def line(arguments) -> str:
+        return canonical_json({"role": role, "tool_calls": [{"id": call_id, "name": tool, "arguments": arguments}]})
+
     try:
         arguments = json.loads(text or "")
+        return argument_error(arguments, schema), line(arguments)
     except ValueError:
-        error, arguments = "arguments are not JSON", text
-    if error is None:
-        error = "unknown tool" if schema is None else schema_error(arguments, json.loads(schema))
-    return error, canonical_json({"role": role, "tool_calls": [{"id": call_id, "name": tool, "arguments": arguments}]})
+        return "arguments are not JSON", line(text)
+    except RecursionError:
+        return "arguments are nested too deeply", line(text)
 
 
 def _place(parts: DataFrame) -> DataFrame:
@@ -106,7 +120,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     position gives an order in which everything follows what it needs.  Parts
     that need each other in a circle have a null depth.  ``status`` is ``ok``,
     ``no result``, ``no call``, ``repeated id``, or what is wrong with the
-    arguments.  Nothing is dropped: repeated rows give repeated parts.
+    arguments or the tool's schema; arguments that can't be read stay text.  Nothing is dropped: repeated rows give repeated parts.
     """
     ship_package(messages.sparkSession)
     ensure_checkpoint_dir(messages.sparkSession)

@@ -40,3 +40,17 @@ def test_faults_are_named_and_nothing_is_lost(spark):
     assert {r.call_id for r in found if r.depth is None} == {"e", "f"}
     assert all(json.loads(r.json) for r in found)
     assert link(spark, []).count() == 0
+
+
+def test_deep_arguments_and_malformed_schemas_get_a_status(spark):
+    # Made-up calls: arguments nested too deeply to be read, half a surrogate pair, and tools whose schemas are of no use.
+    deep = "[" * 50_000 + "]" * 50_000
+    schemas = ["{", "7", '{"properties":["a"]}', '{"properties":{"a":{"minimum":"x"}}}', '{"required":3}']
+    tools = spark.createDataFrame([*TOOLS, *((f"t{i}", schema) for i, schema in enumerate(schemas))], "name string, schema string")
+    calls = [("deep", "add", deep), ("half", "add", '{"a":1,"b":"\\ud800"}')] + [(f"t{i}", f"t{i}", '{"a":1}') for i in range(5)]
+    rows = [(1, 1, "assistant", None, calls, None, None)] + [(1, 2, "tool", "", None, c[0], None) for c in calls]
+    found = {r.call_id: r for r in link_tool_calls(spark.createDataFrame(rows, MESSAGES), tools).where("kind = 'call'").collect()}
+    assert found["deep"].status == "arguments are nested too deeply"
+    assert json.loads(found["deep"].json)["tool_calls"][0]["arguments"] == deep
+    assert found["half"].status == "ok" and "\\ud800" in found["half"].json
+    assert {found[f"t{i}"].status for i in range(5)} == {"the tool's schema is malformed"}
