@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 ACTIVE_STATUSES = ("Open", "In Progress", "Pending")
 RESOLVED = "Resolved"
 
+# Agents who visit customers.
+FIELD_AGENT = "Field Agent"
+
 # Assessment decisions and the status each one leads to.
 DECISION_APPROVE = "Approved for Manager Review"
 DECISION_REJECT = "Rejected"

@@ -67,12 +67,17 @@ def over_limit(column: Column, limit: int) -> Column:
     return F.char_length(F.rtrim(column)) > F.lit(limit)
 
 
-def device_key(serial: Column) -> Column:
-    """Serial number trimmed of surrounding white space and upper-cased; NULL when empty."""
-    key = F.upper(F.regexp_replace(serial, r"^\s+|\s+$", ""))
+def match_key(text: Column) -> Column:
+    """Text trimmed of surrounding white space and upper-cased; NULL when empty."""
+    key = F.upper(F.regexp_replace(text, r"^\s+|\s+$", ""))
     return F.when(key != "", key)
 
 
+def device_key(serial: Column) -> Column:
+    """The key by which tickets and credits of one device meet."""
+    return match_key(serial)
+
+
 def phone_key(phone: Column, digits: int = 9) -> Column:
     """The last ``digits`` digits of a phone number; NULL when it has fewer."""
     only_digits = F.regexp_replace(phone, r"[^0-9]", "")

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskline.functions.domain import is_active
 from deskline.functions.text import device_key, phone_key
 from deskline.session import ensure_checkpoint_dir
 
@@ -49,3 +50,27 @@ def customer_groups(tickets: DataFrame) -> DataFrame:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("group_id"), "group_size")
+
+
+def customer_directory(tickets: DataFrame, credits: DataFrame) -> DataFrame:
+    """One row per customer: latest known contact details, devices, ticket counts and credits of the devices.
+
+    A device belongs to one customer, since sharing it links tickets.  Credits
+    are summed per device before they meet the customers.
+    """
+    grouped = (tickets.join(customer_groups(tickets).select("id", F.col("group_id").alias("customer_id")), "id")
+               .withColumn("device", device_key(F.col("serial_number"))))
+
+    def latest(name: str):
+        return F.max_by(name, F.when(F.col(name).rlike(r"\S"), F.struct("created_at", "id"))).alias(name)
+
+    people = grouped.groupBy("customer_id").agg(
+        *[latest(c) for c in ("customer_name", "customer_phone", "customer_region")],
+        F.count(F.lit(1)).alias("ticket_count"), F.count_if(is_active(F.col("status"))).alias("active_count"))
+    issued = credits.groupBy(device_key(F.col("serial_number")).alias("device")).agg(F.sum("credits_issued").alias("issued"))
+    owned = (grouped.where("device is not null").select("customer_id", "device").distinct().join(issued, "device", "left")
+             .groupBy("customer_id").agg(F.array_sort(F.collect_list("device")).alias("devices"), F.sum("issued").alias("issued")))
+    return people.join(owned, "customer_id", "left").select(
+        "customer_id", "customer_name", "customer_phone", "customer_region",
+        F.coalesce("devices", F.array().cast("array<string>")).alias("devices"), "ticket_count", "active_count",
+        F.coalesce("issued", F.lit(0)).cast("decimal(20,2)").alias("credits_issued"))

@@ -83,7 +83,8 @@ def test_foreign_key_check_matches_sql(spark, data_root, table_set):
                                            ("credits_verification_lag", "VERIFICATION_LAG_SQL"),
                                            ("status_flow_report", "STATUS_FLOW_SQL"),
                                            ("ticket_history_reconciliation", "HISTORY_RECONCILIATION_SQL"),
-                                           ("resolution_suggestions", "RESOLUTION_SUGGESTIONS_SQL")])
+                                           ("resolution_suggestions", "RESOLUTION_SUGGESTIONS_SQL"),
+                                           ("repair_survival_curve", "REPAIR_SURVIVAL_SQL")])
 def test_insight_reports_match_sql(spark, data_root, table_set, name, sql_name):
     from deskline.plans import insights
     location = os.path.join(data_root, table_set)
