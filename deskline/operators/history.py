@@ -13,8 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskline.functions.calendar import MICROS_PER_DAY, utc_wall
-from deskline.functions.domain import ACTIVE_STATUSES, EVENT_CREATED
+from deskline.functions.calendar import MICROS_PER_DAY, instant, utc_wall
+from deskline.functions.domain import ACTIVE_STATUSES, EVENT_CREATED, RESOLVED
 
 RESOLUTION_PREFIX = "Resolution logged and ticket closed: "
 
@@ -188,3 +188,19 @@ def reconcile_with_history(tickets: DataFrame, timeline: DataFrame) -> DataFrame
         "resolution", "recorded_resolution")
     agrees = F.col("status").eqNullSafe(F.col("recorded_status")) & F.col("resolution").eqNullSafe(F.col("recorded_resolution"))
     return compared.where(~F.col("has_history") | ~agrees)
+
+
+def overdue_tickets(timeline: DataFrame, until, days: int) -> DataFrame:
+    """Tickets that were unresolved at some moment from ``days`` after their logging on, with the first such moment and the status then.
+
+    A ticket that was resolved in time and reopened later is overdue from its
+    reopening.  Without a logging row that has a time there is no deadline.
+    """
+    deadlines = (timeline.where((F.col("event_text") == EVENT_CREATED) & F.col("ticket_id").isNotNull()).groupBy("ticket_id")
+                 .agg((F.min("created_at") + F.make_dt_interval(F.lit(days))).alias("deadline")).where("deadline is not null"))
+    unresolved = ticket_status_history(timeline).where(F.col("status") != RESOLVED).join(deadlines, "ticket_id")
+    since = F.greatest("valid_from", "deadline")
+    # A status that was replaced at the moment it was set never held.
+    held = unresolved.where(F.col("valid_to").isNull() | (F.col("valid_to") > since)).where(since < instant(until))
+    return (held.groupBy("ticket_id").agg(F.min(F.struct(since.alias("overdue_since"), "status")).alias("first"))
+            .select("ticket_id", "first.overdue_since", "first.status"))

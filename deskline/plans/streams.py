@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskline.plans.dashboard import REPORT_AS_OF, SLA_DAYS
+from deskline.plans.history import STATUS_INTERVALS_SQL
 from deskline.plans.requests import INGEST_COLUMNS
 from deskline.plans.workflow import ALERT_RECIPIENT, ALERT_SENDER
 from deskline.session import new_run_dir
@@ -88,3 +90,25 @@ def stream_manager_alerts(spark: SparkSession, location: str, run_dir: str | Non
                                                recipient, sender))
     schema = "seq bigint, ticket_id bigint, sender string, recipient string, subject string, html string"
     return jobs.read_batches(spark, os.path.join(out, "outbox"), spark.createDataFrame([], schema).schema)
+
+
+def stream_overdue_alerts(spark: SparkSession, location: str, run_dir: str | None = None,
+                          max_files_per_trigger: int | None = None, until: str = REPORT_AS_OF,
+                          days: int = SLA_DAYS) -> DataFrame:
+    """One alert per ticket from the moment it breaches the SLA, kept current while its history streams in."""
+    run_dir = _run_dir(spark, run_dir, "stream-overdue")
+    out = os.path.join(run_dir, "out")
+    stream = jobs.table_stream(spark, location, "ticket_timeline", max_files_per_trigger=max_files_per_trigger)
+    jobs.run_until_caught_up(jobs.overdue_alert_stream(stream, out, os.path.join(run_dir, "checkpoint"), until, days))
+    return jobs.overdue_alerts(spark, out)
+
+
+OVERDUE_ALERTS_SQL = f"""
+WITH d AS (SELECT ticket_id, min(created_at) + INTERVAL 168 HOUR AS deadline FROM ticket_timeline
+           WHERE event_text = 'Ticket successfully logged into CRM.' AND created_at IS NOT NULL GROUP BY ticket_id),
+s AS (SELECT i.ticket_id, greatest(i.valid_from, d.deadline) AS overdue_since, i.status
+      FROM ({STATUS_INTERVALS_SQL}) i JOIN d ON i.ticket_id = d.ticket_id
+      WHERE i.status <> 'Resolved' AND (i.valid_to IS NULL OR i.valid_to > greatest(i.valid_from, d.deadline)))
+SELECT ticket_id, min(overdue_since) AS overdue_since, arg_min(status, overdue_since) AS status
+FROM s WHERE overdue_since < TIMESTAMPTZ '2027-01-10 00:00:00+00' GROUP BY ticket_id
+"""

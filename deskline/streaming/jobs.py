@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from deskline.operators import stats, workflow
+from deskline.operators import history, stats, workflow
 from deskline.schemas import schema_of
 from deskline.session import ship_package
 from deskline.sources.requests import parse_requests, quarantine, readable
@@ -33,18 +33,24 @@ BREAKDOWN_DIMENSIONS = (("product", "product"), ("channel", "source"), ("priorit
                         ("reporter", "reporter_role"))
 
 
-def request_stream(spark: SparkSession, folder: str, pattern: str = "api_requests*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The request log as a stream: all files of a table folder, or the files in ``folder`` matching ``pattern``."""
-    reader = spark.readStream.schema(schema_of("api_requests"))
-    table = table_folder(folder, "api_requests")
+def table_stream(spark: SparkSession, folder: str, name: str, pattern: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A growing table as a stream: all files of its folder, or the files in ``folder`` matching ``pattern``."""
+    reader = spark.readStream.schema(schema_of(name))
+    table = table_folder(folder, name)
     if table is None:
-        reader = reader.option("pathGlobFilter", pattern)
+        reader = reader.option("pathGlobFilter", pattern or f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(table or folder)
 
 
+def request_stream(spark: SparkSession, folder: str, pattern: str = "api_requests*.parquet",
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """The request log as a stream."""
+    return table_stream(spark, folder, "api_requests", pattern, max_files_per_trigger)
+
+
 def batch_writer(out_dir: str, outputs: Callable[[DataFrame], dict[str, DataFrame]]):
     """A foreachBatch function writing each named output to ``out_dir/<name>/batch=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -261,3 +267,37 @@ def alert_stream(stream: DataFrame, tickets: DataFrame, out_dir: str, checkpoint
     writer = batch_writer(out_dir, lambda b: {"outbox": b})
     q = alerts.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
     return q.trigger(availableNow=True).start() if available_now else q.start()
+
+
+# ---------------------------------------------------------------- overdue alerts
+
+def overdue_alert_stream(stream: DataFrame, out_dir: str, checkpoint: str, until, days: int, available_now=True):
+    """One alert per overdue ticket, corrected as late history rows arrive.
+
+    Each micro-batch stores its status-setting rows and judges anew the tickets
+    that it names, from all that is stored of them; other tickets keep their
+    alert.  A ticket's newest verdict counts, and one without a time withdraws
+    an earlier alert.  A batch that is replayed writes the same folders again.
+    """
+    sets, _ = history.status_set_by(F.col("event_text"))
+    rows = stream.where(sets & F.col("ticket_id").isNotNull())
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        stored = os.path.join(out_dir, "history")
+        batch.write.mode("overwrite").parquet(os.path.join(stored, f"batch={batch_id}"))
+        known = batch.sparkSession.read.parquet(stored)
+        named = known.where(F.col("batch") == batch_id).select("ticket_id").distinct()
+        overdue = history.overdue_tickets(known.join(named, "ticket_id", "left_semi"), until, days)
+        named.join(overdue, "ticket_id", "left").write.mode("overwrite").parquet(os.path.join(out_dir, "verdicts", f"batch={batch_id}"))
+
+    q = rows.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint)
+    return q.trigger(availableNow=True).start() if available_now else q.start()
+
+
+def overdue_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The alerts that hold now, one per ticket."""
+    verdicts = try_read(spark, os.path.join(out_dir, "verdicts"))
+    if verdicts is None:
+        return spark.createDataFrame([], "ticket_id bigint, overdue_since timestamp, status string")
+    return (verdicts.groupBy("ticket_id").agg(F.max_by(F.struct("overdue_since", "status"), "batch").alias("last"))
+            .select("ticket_id", "last.overdue_since", "last.status").where("overdue_since is not null"))

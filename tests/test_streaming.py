@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from oracle import norm
+from oracle import assert_same, norm
 
 from deskline.plans import requests as request_plans
 from deskline.plans import streams
@@ -17,17 +17,17 @@ from deskline.plans import workflow as jobs
 from deskline.sources.tables import read_table
 
 
-def _split_log(src: str, dst: str, parts: int, seed: int = 7) -> list[str]:
-    table = pq.read_table(os.path.join(src, "api_requests.parquet"))
+def _split_log(src: str, dst: str, parts: int, seed: int = 7, name: str = "api_requests") -> list[str]:
+    table = pq.read_table(os.path.join(src, f"{name}.parquet"))
     order = list(range(table.num_rows))
     random.Random(seed).shuffle(order)
     os.makedirs(dst, exist_ok=True)
     names = []
     for i in range(parts):
         chunk = table.take(pa.array(order[i::parts]))
-        name = f"api_requests_part{(parts - i):02d}.parquet"
-        pq.write_table(chunk, os.path.join(dst, name))
-        names.append(name)
+        file = f"{name}_part{(parts - i):02d}.parquet"
+        pq.write_table(chunk, os.path.join(dst, file))
+        names.append(file)
     return names
 
 
@@ -138,3 +138,25 @@ def test_stream_breakdowns_leave_out_refused_creations(spark, tmp_path):
     assert arrive("a", 20, 30) == {"ECD", "new 20"}
     # The late request takes number 3, and 20 moves on to the taken number 4.
     assert arrive("b", 10) == {"ECD", "new 10", "new 30"}
+
+
+def test_overdue_alerts_follow_late_history(spark, tmp_path, data_root):
+    """History rows come in any order, half of them after a restart; a third run finds nothing new."""
+    location = os.path.join(data_root, "sf0.001")
+    staging, live, run = tmp_path / "staging", tmp_path / "live", str(tmp_path / "run")
+    names = _split_log(location, str(staging), 4, name="ticket_timeline")
+    live.mkdir()
+    _publish(staging, live, names[:2])
+    early = {r.ticket_id: r for r in streams.stream_overdue_alerts(spark, str(live), run, max_files_per_trigger=1).collect()}
+    _publish(staging, live, names[2:])
+    for _ in range(2):
+        late = streams.stream_overdue_alerts(spark, str(live), run, max_files_per_trigger=1)
+        assert_same(late, location, streams.OVERDUE_ALERTS_SQL)
+    late = {r.ticket_id: r for r in late.collect()}
+    assert any(late.get(ticket) != alert for ticket, alert in early.items())
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_overdue_alerts_match_sql(spark, data_root, table_set):
+    location = os.path.join(data_root, table_set)
+    assert_same(streams.stream_overdue_alerts(spark, location), location, streams.OVERDUE_ALERTS_SQL)
