@@ -154,6 +154,7 @@ def status_flow(timeline: DataFrame) -> DataFrame:
 
     As in :func:`next_event_time`, the next event is looked up within a day and
     then across days, so that a ticket with a huge history is shared by many tasks.
+    Times are added up as decimals: the microseconds of a few million steps can pass 64 bits.
     """
     sets, status = status_set_by(F.col("event_text"))
     day = F.floor(F.unix_micros("created_at") / F.lit(MICROS_PER_DAY)).alias("day")
@@ -164,11 +165,11 @@ def status_flow(timeline: DataFrame) -> DataFrame:
     across = firsts.select("ticket_id", "day", F.lead("first").over(Window.partitionBy("ticket_id").orderBy("day")).alias("next_day"))
     steps = (inside.join(across, ["ticket_id", "day"]).withColumn("later", F.coalesce("later", "next_day")).where("later is not null")
              .select("ticket_id", F.col("event.status").alias("from_status"), F.col("later.status").alias("to_status"),
-                     (F.unix_micros("later.created_at") - F.unix_micros("event.created_at")).alias("micros")))
+                     (F.unix_micros("later.created_at") - F.unix_micros("event.created_at")).cast("decimal(20,0)").alias("micros")))
     per_ticket = steps.groupBy("from_status", "to_status", "ticket_id").agg(F.count(F.lit(1)).alias("n"), F.sum("micros").alias("micros"))
     return per_ticket.groupBy("from_status", "to_status").agg(
         F.sum("n").alias("step_count"), F.count(F.lit(1)).alias("ticket_count"),
-        (F.sum("micros") / F.sum("n") / F.lit(float(MICROS_PER_DAY))).alias("mean_days"))
+        (F.sum("micros").cast("double") / F.sum("n") / F.lit(float(MICROS_PER_DAY))).alias("mean_days"))
 
 
 def reconcile_with_history(tickets: DataFrame, timeline: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
 import duckdb
 import pytest
 
 from oracle import assert_same
 
+from deskline.operators.history import status_flow
 from deskline.plans import history
 
 TABLE_SETS = ["sf0.01", "odd"]
@@ -151,3 +153,14 @@ def test_weekly_region_backlog_covers_the_whole_history(spark):
     assert weekly_backlog_by_region(intervals.where("event_id = 4"), tickets).count() == 0
     assert weekly_backlog_by_region(intervals.where("event_id = 1"), tickets).count() == 0
     assert weekly_backlog_by_region(intervals.where("false"), tickets).count() == 0
+
+
+def test_status_flow_adds_up_times_beyond_64_bits(spark):
+    """Forty made-up steps of 9998 years each come to more microseconds than a long holds."""
+    timeline = spark.sql("""
+        SELECT 2 * t.id + n.id AS id, t.id AS ticket_id,
+          IF(n.id = 0, 'Ticket successfully logged into CRM.', 'Status manually updated to: Pending') AS event_text,
+          IF(n.id = 0, TIMESTAMP '0001-01-01 00:00:00', TIMESTAMP '9999-01-01 00:00:00') AS created_at
+        FROM range(40) t CROSS JOIN range(2) n""")
+    days = float((date(9999, 1, 1) - date(1, 1, 1)).days)
+    assert [tuple(r) for r in status_flow(timeline).collect()] == [("Open", "Pending", 40, 40, days)]
