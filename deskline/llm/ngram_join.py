@@ -263,17 +263,18 @@ def join_similar_texts(docs: DataFrame, width: int = 4, percent: int = 85, large
     members = (blocks.join(sizes, "component").join(classes.select("node", "doc_id"), "node")
                .select("node", "doc_id", F.col("component").alias("block"), "block_size").checkpoint())
 
-    @F.arrow_udf("shingles array<long>, found_node long")
-    def full_sets(texts: pa.Array) -> pa.Array:
-        sets = [shingles(t.as_py(), width)[0] for t in texts]
-        nodes, ends = pa.array([class_of(s) for s in sets], pa.int64()), np.cumsum([0, *map(len, sets)])
-        values = np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)), nodes],
-                                          ["shingles", "found_node"])
-
-    # A bounded list of members goes to the texts; a longer one is joined by shuffling.
-    sets = (docs.join(broadcast_if_small(members, 500_000), "doc_id").withColumn("s", full_sets(F.col("text").cast("binary")))
-            .select("node", "block", "block_size", "s.*").where("node = found_node").drop("found_node").checkpoint())
+    @F.arrow_udf("array<long>")
+    def full_sets(texts: pa.Array, nodes: pa.Array) -> pa.Array:
+        """Each text's shingles; null where a text of another class bears the member's id."""
+        sets = (shingles(t.as_py(), width)[0] for t in texts)
+        return pa.array([s.view(np.int64) if class_of(s) == node else None for s, node in zip(sets, nodes.to_pylist())],
+                        pa.list_(pa.int64()))
+
+    # A bounded list of members goes to the texts; a longer one is joined by shuffling.  The sets depend on both
+    # sides and are filtered when stored, so that they are made once and for members only.
+    sets = (docs.join(broadcast_if_small(members, 500_000), "doc_id")
+            .select("node", "block", "block_size", full_sets(F.col("text").cast("binary"), "node").alias("shingles"))
+            .checkpoint().where("shingles is not null"))
     groups = connected_components(_search_blocks(sets, percent, largest_block))
     named = classes.select("node", "doc_id").join(groups, "node", "left").withColumn("component",
                                                                                     F.coalesce("component", "node"))

@@ -3,13 +3,17 @@
 For a set of n elements that must share T with another, any match occurs in at
 least T - L of the n - L shorter inverted lists.  Those are merged and counted;
 the L longest are only probed by binary search, for the few sets that reached
-the count.
+the count.  Where many sets reach it without being similar, as in a large family
+of distant copies, the longest lists are merged too, which settles all at once.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+# So many sets are probed one by one before the longest lists are merged.
+PROBES = 4
+
 
 class Forest:
     """Union-find over row numbers."""
@@ -28,6 +32,12 @@ def enough(shared, size_a, size_b, percent: int):
     return 100 * shared >= percent * (size_a + size_b - shared)
 
 
+def _count_places(places: np.ndarray, starts: np.ndarray, lists: np.ndarray, end: int) -> np.ndarray:
+    """In how many of the inverted ``lists`` each place below ``end`` occurs."""
+    merged = np.concatenate([places[:0], *(places[starts[e]:starts[e + 1]] for e in lists)])
+    return np.bincount(merged[merged < end], minlength=end)
+
+
 def linking_pairs(sets: list[np.ndarray], percent: int, labels: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Pairs of similar sets that join everything similar together.
 
@@ -46,6 +56,7 @@ def linking_pairs(sets: list[np.ndarray], percent: int, labels: np.ndarray | Non
     rows = np.repeat(place, sizes)
     postings = np.sort(which * count + rows)
     starts = np.searchsorted(postings, np.arange(len(elements) + 1) * count)
+    places = postings % max(count, 1)
     owned = np.split(which, np.cumsum(sizes)[:-1]) if count else []
     pairs = []
     for at, row in enumerate(order):
@@ -58,21 +69,28 @@ def linking_pairs(sets: list[np.ndarray], percent: int, labels: np.ndarray | Non
         by_length = np.argsort(lengths, kind="stable")
         long_count = int(0.9 * (least - 1))
         short, long = mine[by_length[:size - long_count]], mine[by_length[size - long_count:]]
-        merged = np.concatenate([postings[starts[e]:starts[e + 1]] for e in short]) % count
         # Each pair is met once, from the larger set; equal sizes by place.
-        seen = np.bincount(merged[merged < at], minlength=1)
+        seen = _count_places(places, starts, short, at)
         found = np.flatnonzero(seen >= max(1, least - long_count))
         found = found[sizes[order[found]] * 100 >= percent * size]
         found = found[np.argsort(-seen[found], kind="stable")]
+        probes, settled = 0, False
         while True:
             found = found[forest.root[order[found]] != forest.root[row]]
             if not len(found):
                 break
+            if probes == PROBES and not settled:
+                seen, settled = seen + _count_places(places, starts, long, at), True
+                found = found[enough(seen[found], size, sizes[order[found]], percent)]
+                continue
             other, found = found[0], found[1:]
-            keys = long * count + other
-            spots = np.searchsorted(postings, keys)
-            shared = seen[other] + int((postings[np.minimum(spots, len(postings) - 1)] == keys).sum())
-            if enough(shared, size, sizes[order[other]], percent):
-                pairs.append((int(row), int(order[other])))
-                forest.join(int(row), int(order[other]))
+            if not settled:
+                probes += 1
+                keys = long * count + other
+                spots = np.searchsorted(postings, keys)
+                shared = seen[other] + int((postings[np.minimum(spots, len(postings) - 1)] == keys).sum())
+                if not enough(shared, size, sizes[order[other]], percent):
+                    continue
+            pairs.append((int(row), int(order[other])))
+            forest.join(int(row), int(order[other]))
     return pairs

@@ -3,6 +3,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
+from deskline.llm import similar_sets
 from deskline.llm.components import connected_components
 from deskline.llm.ngram_join import join_similar_texts
 
@@ -65,3 +68,26 @@ def test_chains_copies_and_borderline_pairs_in_small_blocks(spark):
 def test_components_of_a_long_chain(spark):
     edges = spark.range(60).selectExpr("id as a", "id + 1 as b")
     assert {r.component for r in connected_components(edges).collect()} == {0}
+
+
+def test_distant_copies_are_settled_together(monkeypatch):
+    """In a family of copies that mostly differ too much to link, the number of comparisons grows with its members, not their square."""
+    draw = np.random.default_rng(5)
+    base = np.arange(200)
+    sets = []
+    for i in range(300):
+        kept = draw.permutation(base)[:draw.integers(160, 200)]
+        sets.append(np.sort(np.r_[kept, 1000 * (i + 1) + np.arange(200 - len(kept))]))
+    expected = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            shared = len(np.intersect1d(a, sets[j]))
+            if 100 * shared >= 85 * (400 - shared):
+                expected = [expected[j] if e == expected[i] else e for e in expected]
+    calls, enough = [], similar_sets.enough
+    monkeypatch.setattr(similar_sets, "enough", lambda *args: calls.append(1) or enough(*args))
+    found = list(range(len(sets)))
+    for a, b in similar_sets.linking_pairs(sets, 85):
+        found = [found[b] if f == found[a] else f for f in found]
+    assert [found.index(f) for f in found] == [expected.index(e) for e in expected]
+    assert len(set(found)) > 100 and len(calls) < 10 * len(sets)
