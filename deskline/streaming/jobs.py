@@ -15,6 +15,7 @@ on disk.  Order between requests is decided by ``seq``, never by arrival.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Callable
 
 import pandas as pd
@@ -194,7 +195,9 @@ def live_breakdowns(spark: SparkSession, out_dir: str, tickets: DataFrame) -> Da
 
 # ---------------------------------------------------------------- live status counts
 
-STATUS_STATE_SCHEMA = "seq long, status string"
+# Tickets are kept in so many groups: calling Python for each ticket costs far more than the change itself.
+STATUS_GROUPS = 1024
+STATUS_STATE_SCHEMA = "ticket_ids array<long>, seqs array<long>, statuses array<string>"
 STATUS_DELTA_SCHEMA = "status string, delta long"
 
 
@@ -203,34 +206,40 @@ def _text_or_none(value):
 
 
 def _status_deltas(key, frames, state):
-    """Per ticket: keep the highest-seq accepted status; emit -1 for the old status and +1 for the new."""
-    batch = pd.concat(list(frames), ignore_index=True)
-    if state.exists:
-        last_seq, old = state.get
-    else:
-        last_seq, old = -1, _text_or_none(batch["stored_status"].iloc[0])
-    best = batch.loc[batch["seq"].idxmax()]
-    if int(best["seq"]) <= last_seq:
-        return
-    new = _text_or_none(best["new_status"])
-    state.update((int(best["seq"]), new))
-    if old != new:
-        yield pd.DataFrame({"status": [old, new], "delta": [-1, 1]})
+    """Per group of tickets: keep each one's highest-seq accepted status; emit how the count of each status changes."""
+    known = {ticket: (seq, status) for ticket, seq, status in zip(*state.get)} if state.exists else {}
+    deltas = Counter()
+    for frame in frames:
+        last = frame.sort_values("seq").drop_duplicates("ticket_id", keep="last")
+        for ticket, seq, new, stored in zip(*(last[c].tolist() for c in ("ticket_id", "seq", "new_status", "stored_status"))):
+            last_seq, old = known.get(ticket) or (-1, _text_or_none(stored))
+            if seq > last_seq:
+                new = _text_or_none(new)
+                known[ticket] = seq, new
+                deltas[old] -= 1
+                deltas[new] += 1
+    if known:
+        state.update((list(known), *map(list, zip(*known.values()))))
+    changed = [(status, delta) for status, delta in deltas.items() if delta]
+    if changed:
+        yield pd.DataFrame(changed, columns=["status", "delta"])
 
 
 def status_count_stream(stream: DataFrame, tickets: DataFrame, out_dir: str, checkpoint: str,
                         available_now=True):
     """Status-count changes as accepted status-setting commands stream in, with retractions.
 
-    A per-ticket state (``applyInPandasWithState``) remembers the status it
-    last counted; a later command moves the ticket from that status to the
-    new one.  Each micro-batch adds its deltas to the previous counts.
+    A state per group of tickets (``applyInPandasWithState``) remembers the
+    status that each was last counted with; a later command moves the ticket
+    from that status to the new one.  Each micro-batch adds its deltas to the
+    previous counts.  Notes and other requests set no status and are not parsed.
     """
     ship_package(stream.sparkSession)
-    commands = workflow.ticket_commands(parse_requests(stream), tickets).where("sets_status")
+    commands = workflow.ticket_commands(parse_requests(stream, "assessment", "status", "resolution"), tickets).where("sets_status")
     stored = tickets.select(F.col("id").alias("ticket_id"), F.col("status").alias("stored_status"))
-    rows = commands.join(stored, "ticket_id").select("ticket_id", "seq", "new_status", "stored_status")
-    deltas = rows.groupBy("ticket_id").applyInPandasWithState(
+    group = F.pmod(F.hash("ticket_id"), F.lit(STATUS_GROUPS)).alias("ticket_group")
+    rows = commands.join(stored, "ticket_id").select(group, "ticket_id", "seq", "new_status", "stored_status")
+    deltas = rows.groupBy("ticket_group").applyInPandasWithState(
         _status_deltas, STATUS_DELTA_SCHEMA, STATUS_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def fold(batch: DataFrame, batch_id: int) -> None:

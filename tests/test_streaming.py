@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from deskline.plans import requests as request_plans
 from deskline.plans import streams
 from deskline.plans import workflow as jobs
 from deskline.sources.tables import read_table
+from deskline.streaming import jobs as jobs_of_stream
 
 
 def _split_log(src: str, dst: str, parts: int, seed: int = 7, name: str = "api_requests") -> list[str]:
@@ -86,6 +88,24 @@ def test_stream_alerts_equal_outbox(spark, tmp_path, odd):
     assert _rows(got) == _rows(want)
 
 
+def test_status_changes_of_many_tickets_share_one_state():
+    """Late and repeated commands, a status set to null and a second batch, for three made-up tickets in one group."""
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def change(*batches):
+        frames = [pd.DataFrame(b, columns=["ticket_id", "seq", "new_status", "stored_status"]) for b in batches]
+        return {r.status: r.delta for out in jobs_of_stream._status_deltas((0,), iter(frames), state) for r in out.itertuples()}
+
+    state = State()
+    assert change([(1, 5, "Resolved", "Open"), (2, 6, None, "Open")], [(1, 4, "Pending", "Open"), (3, 7, "Open", "Open")]) == {
+        "Open": -2, "Resolved": 1, None: 1}
+    assert change([(2, 9, "Resolved", "Open"), (1, 3, "Open", "Open"), (3, 7, "Pending", "Open")]) == {None: -1, "Resolved": 1}
+
+
 def test_stream_status_counts_equal_batch(spark, tmp_path, odd):
     from pyspark.sql import functions as F
     from deskline.operators import workflow as ops
