@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
@@ -114,3 +115,20 @@ def test_change_jobs_match_sql(spark, data_root, table_set, name, sql_name):
     from deskline.plans import workflow
     location = os.path.join(data_root, table_set)
     assert_same(getattr(workflow, name)(spark, location), location, getattr(workflow, sql_name))
+
+
+def test_suggestions_are_the_same_when_products_are_dealt_to_many_parts(spark, monkeypatch):
+    """Made-up tickets of few words, so that many similarities are equal; one product has no resolved ticket."""
+    from deskline.operators import suggestions
+    draw = random.Random(3)
+    rows = [(i, draw.choice(["A", "B", None]), draw.choice(["Open", "Resolved", "Rejected"]), f"r{i}" if i % 9 else "",
+             " ".join(draw.choice("abcdefghij") for _ in range(draw.randint(0, 6)))) for i in range(1, 300)] + [(300, "C", "Open", None, "a b")]
+    tickets = spark.createDataFrame(rows, "id long, product string, status string, resolution string, description string")
+    expected = []
+    for i, product, status, _, text in rows:
+        words = set(text.split())
+        best = sorted((-len(words & set(other[4].split())) / len(words | set(other[4].split())), -other[0], other[3]) for other in rows
+                      if status == "Open" and product and other[1] == product and other[2] == "Resolved" and other[3] and words & set(other[4].split()))
+        expected += [(i, rank, -other, -similarity, text) for rank, (similarity, other, text) in enumerate(best[:3], 1)]
+    monkeypatch.setattr(suggestions, "PART_WORDS", 60)
+    assert sorted(map(tuple, suggestions.suggest_resolutions(tickets).collect())) == expected
