@@ -45,3 +45,9 @@ def test_other_kinds_are_left_out_before_parsing(spark, data_root):
     assert rows(some) == rows(parse_requests(raw).where(F.col("kind").isin("note", "create_agent")))
     scan = some._jdf.queryExecution().executedPlan().toString().split("PushedFilters: ")[1]
     assert "EqualTo(method,POST)" in scan and "EqualTo(route,/api/tickets/:id/note)" in scan
+
+
+def test_each_body_is_parsed_once_in_every_form(spark, data_root):
+    """As texts, as variants, as the value of a key and with its numbers in quotes."""
+    parsed = parse_requests(spark.read.parquet(os.path.join(data_root, "sf0.001", "api_requests.parquet")))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 4
